@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import html.entities
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.common import try_cast
@@ -42,7 +42,7 @@ EXTENSION_TAGS = (
 # Named entities decoded: the HTML 4 entity set of the standard library plus &apos;.
 NAMED_ENTITIES = dict(html.entities.name2codepoint, apos=0x27)
 
-NESTING_PASSES = 6
+NESTING_PASSES = 4
 
 # Private markers used while laying out blocks; none can occur in decoded XML text.
 _PARA = "\u0005"      # paragraph break (blank line)
@@ -95,7 +95,6 @@ def _remove_nested(c: Column, category_prefixes: tuple[str, ...], file_prefixes:
     for _ in range(passes):
         c = F.regexp_replace(c, r"\{\{\{[^{}]*\}\}\}", "")
         c = F.regexp_replace(c, r"\{\{[^{}]*\}\}", "")
-        c = F.regexp_replace(c, r"\{\{[^{}]*\}\}", "")
         c = F.regexp_replace(c, r"(?s)\{\|(?:(?!\{\||\|\}).)*+\|\}", "")
         c = F.regexp_replace(c, special_link, "")
         c = F.regexp_replace(c, r"\[\[[^\[\]|]*\|([^\[\]]*)\]\]", "$1")
@@ -103,23 +102,34 @@ def _remove_nested(c: Column, category_prefixes: tuple[str, ...], file_prefixes:
     return c
 
 
-def _line_piece(line: Column) -> Column:
-    """Render one source line as text plus block markers."""
-    t = F.regexp_replace(line, r"^[ \t]+|[ \t]+$", "")
-    heading = r"^(={1,6})[ \t]*(.+?)[ \t]*\1$"
-    level = F.length(F.regexp_extract(t, heading, 1))
+_HEADING = r"^(={1,6})[ \t]*(.+?)[ \t]*\1$"
+
+
+def _classify_line(t: Column) -> Column:
+    """``t`` (a trimmed line, as a lambda variable) with its heading marks, if any."""
+    return F.struct(t.alias("t"), F.regexp_extract(t, _HEADING, 1).alias("eq"),
+                    F.regexp_extract(t, _HEADING, 2).alias("head"))
+
+
+def _line_piece(x: Column) -> Column:
+    """Render one classified line as text plus block markers."""
+    t, eq = x["t"], x["eq"]
     return (
         F.when(t == "", F.lit(_PARA))
-        .when(t.rlike(heading),
-              F.concat(F.lit(_PARA + _HEAD_OPEN), level.cast("string"), F.lit(_HEAD_CLOSE),
-                       F.regexp_extract(t, heading, 2), F.lit(_PARA)))
-        .when(t.rlike(r"^-{4,}"), F.concat(F.lit(_PARA), F.regexp_replace(t, r"^-{4,}[ \t]*", ""), F.lit(" ")))
+        .when(eq != "", F.concat(F.lit(_PARA + _HEAD_OPEN), F.length(eq).cast("string"), F.lit(_HEAD_CLOSE),
+                                 x["head"], F.lit(_PARA)))
+        .when(t.startswith("----"), F.concat(F.lit(_PARA), F.regexp_replace(t, r"^-{4,}[ \t]*", ""), F.lit(" ")))
         .when(t.rlike(r"^[*#:;]"),
               F.concat(F.lit(_LINE), F.regexp_replace(t, r"^[*#:;]+[ \t]*", ""), F.lit(_LINE)))
         .otherwise(F.concat(t, F.lit(" ")))
     )
 
 
+def _layout(t: Column) -> Column:
+    lines = F.transform(F.split(t, "\n", -1), lambda line: F.regexp_replace(line, r"^[ \t]+|[ \t]+$", ""))
+    return F.array_join(F.transform(F.transform(lines, _classify_line), _line_piece), "")
+
+
 def _number_headings(levels: Column) -> Column:
     """Heading number prefixes (``"1.1. "``, or ``""`` for level 1) for a sequence of levels."""
     init = F.struct(
@@ -145,11 +155,7 @@ def _number_headings(levels: Column) -> Column:
     return F.aggregate(levels, init, step, lambda acc: acc["out"])
 
 
-def wikitext_to_text(c: Column | str, category_prefixes: tuple[str, ...] = CATEGORY_PREFIXES,
-                     file_prefixes: tuple[str, ...] = FILE_PREFIXES,
-                     passes: int = NESTING_PASSES) -> Column:
-    """Plain text of a wikitext column by the rules in the module docstring."""
-    t = F.col(c) if isinstance(c, str) else c
+def _strip_markup(t: Column, category_prefixes, file_prefixes, passes) -> Column:
     t = F.regexp_replace(t, r"\r\n?", "\n")
     t = F.regexp_replace(t, r"(?s)<!--.*?(?:-->|$)", "")
     tags = _alternatives(EXTENSION_TAGS)
@@ -161,20 +167,40 @@ def wikitext_to_text(c: Column | str, category_prefixes: tuple[str, ...] = CATEG
     t = F.regexp_replace(t, r"'''''|'''|''", "")
     t = F.regexp_replace(t, r"(?i)</?br[ \t]*/?[ \t]*>", _BR)
     t = F.regexp_replace(t, r"</?[A-Za-z][A-Za-z0-9]*(?:[ \t\n][^<>]*)?/?>", "")
-    t = F.regexp_replace(t, r"[\t\u000B\u000C]", " ")
-    laid_out = F.array_join(F.transform(F.split(t, "\n", -1), _line_piece), "")
+    return F.regexp_replace(t, r"[\t\u000B\u000C]", " ")
+
+
+def _resolve_markers(laid_out: Column) -> Column:
     s = F.regexp_replace(laid_out, f"[ {_LINE}{_BR}]*{_PARA}[ {_PARA}{_LINE}{_BR}]*", _PARA)
     s = F.regexp_replace(s, f"[ {_LINE}{_BR}]*[{_LINE}{_BR}][ {_LINE}{_BR}]*", "\n")
     s = F.regexp_replace(s, _PARA, "\n\n")
     s = F.regexp_replace(s, r" {2,}", " ")
-    s = F.regexp_replace(s, r"(?m)^ +| +$", "")
-    head_tag = f"{_HEAD_OPEN}([1-6]){_HEAD_CLOSE}"
-    levels = F.transform(F.regexp_extract_all(s, F.lit(head_tag), F.lit(1)), lambda x: x.cast("int"))
-    chunks = F.split(s, head_tag, -1)
+    return F.regexp_replace(s, r"(?m)^ +| +$", "")
+
+
+_HEAD_TAG = f"{_HEAD_OPEN}([1-6]){_HEAD_CLOSE}"
+
+
+def with_plain_text(df: DataFrame, source: str, target: str,
+                    category_prefixes: tuple[str, ...] = CATEGORY_PREFIXES,
+                    file_prefixes: tuple[str, ...] = FILE_PREFIXES,
+                    passes: int = NESTING_PASSES) -> DataFrame:
+    """Add column ``target`` with the plain text of wikitext column ``source``.
+
+    The conversion runs as a few projections so that each intermediate text
+    is computed once even where the next step reads it several times.
+    """
+    tmp = f"_{target}_text"
+    chunks, levels = f"_{target}_chunks", f"_{target}_levels"
+    staged = df.withColumn(tmp, _resolve_markers(_layout(
+        _strip_markup(F.col(source), category_prefixes, file_prefixes, passes))))
+    staged = staged.withColumn(chunks, F.split(F.col(tmp), _HEAD_TAG, -1)).withColumn(
+        levels, F.transform(F.regexp_extract_all(F.col(tmp), F.lit(_HEAD_TAG), F.lit(1)),
+                            lambda x: x.cast("int")))
     numbered = F.concat(
-        F.get(chunks, 0),
-        F.array_join(F.zip_with(_number_headings(levels), F.slice(chunks, 2, F.size(chunks)),
+        F.get(F.col(chunks), 0),
+        F.array_join(F.zip_with(_number_headings(F.col(levels)), F.slice(F.col(chunks), 2, F.size(F.col(chunks))),
                                 lambda n, ch: F.concat(n, ch)), ""),
     )
-    out = F.regexp_replace(numbered, r"^\s+|\s+$", "")
-    return decode_entities(out)
+    out = staged.withColumn(tmp, F.regexp_replace(numbered, r"^\s+|\s+$", "")).drop(chunks, levels)
+    return out.withColumn(target, decode_entities(F.col(tmp))).drop(tmp)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import strip_emoji, utf16_length
 from linkloom.functions.titles import normalize_title
-from linkloom.functions.wikitext import wikitext_to_text
+from linkloom.functions.wikitext import with_plain_text
 from linkloom.sources.viewlog import counted_view_lines
 
 DOCUMENT_COLUMNS = ["page_id", "title", "description", "score", "descriptionsize", "pageview", "editcount"]
@@ -47,11 +47,13 @@ def edit_counts(revisions: DataFrame) -> DataFrame:
 def descriptions(pages: DataFrame, namespace: int = 0) -> DataFrame:
     """``page_id, title, description``: plain text of each page of ``namespace`` with wikitext.
 
-    Pages whose conversion yields null are dropped.
+    The conversion yields text for every non-null wikitext, so no page is
+    dropped after it (a filter on the result would also be pushed below the
+    conversion and run it twice).
     """
-    converted = pages.where((F.col("ns") == namespace) & F.col("wikitext").isNotNull()).select(
-        "page_id", "title", wikitext_to_text(F.col("wikitext")).alias("description"))
-    return converted.where(F.col("description").isNotNull())
+    texts = pages.where((F.col("ns") == namespace) & F.col("wikitext").isNotNull()).select(
+        "page_id", "title", "wikitext")
+    return with_plain_text(texts, "wikitext", "description").select("page_id", "title", "description")
 
 
 def join_features(descs: DataFrame, views: DataFrame, edits: DataFrame, fill: bool = True) -> DataFrame:

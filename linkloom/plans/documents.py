@@ -85,26 +85,26 @@ def term_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency, collection frequency and idf per term."""
-    docs = WikiRun(spark, data_dir).search_docs
+    docs = WikiRun(spark, data_dir).stored_docs
     return search.term_statistics(search.term_index(docs), docs)
 
 
 def keyword_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` pages per logged query by BM25 times popularity."""
     run = WikiRun(spark, data_dir)
-    docs = run.search_docs
+    docs = run.stored_docs
     return search.keyword_search(run.table("search_queries"), docs, search.composite_scores(docs), k=k)
 
 
 def search_queries_without_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged queries the index cannot answer (no terms, or no document holds a term)."""
     run = WikiRun(spark, data_dir)
-    return search.queries_without_results(run.table("search_queries"), run.search_docs)
+    return search.queries_without_results(run.table("search_queries"), run.stored_docs)
 
 
 def rank_view_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman correlation of log rank and log views over ranked documents."""
-    docs = WikiRun(spark, data_dir).search_docs.where(F.col("score") > 0)
+    docs = WikiRun(spark, data_dir).stored_docs.where(F.col("score") > 0)
     logs = docs.select(F.log1p("score").alias("x"), F.log1p("pageview").alias("y"))
     return correlations(logs)
 

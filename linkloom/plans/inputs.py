@@ -130,6 +130,12 @@ class WikiRun:
     def search_docs(self) -> DataFrame:
         return self.documents()[0]
 
+    @cached_property
+    def stored_docs(self) -> DataFrame:
+        """Search documents written once to the checkpoint folder, for jobs that read them several times."""
+        checkpoint_root(self.spark)
+        return self.search_docs.checkpoint(eager=True)
+
 
 def ranked_titles(ranks: DataFrame, articles: DataFrame) -> DataFrame:
     """``title, id, rank``: ranks with the largest article title of the same id."""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.common import try_cast
+from linkloom.sources.tables import spread_for_cpu
 
 # Only the fields the jobs use are declared; from_xml skips everything else.
 # id and ns are read as text so that a non-integer value can be reported
@@ -53,10 +54,13 @@ def parse_page_records(dump: DataFrame) -> DataFrame:
     Records without ``<page>`` (a trailer) are not pages and give no row.
     """
     start = F.instr(F.col("xml"), "<page>")
-    body = dump.where(start > 0).select(
+    body = spread_for_cpu(dump.where(start > 0)).select(
         "rec_id", F.expr("substr(xml, instr(xml, '<page>'))").alias("page_xml"))
+    # The parse goes through a one-element generator so that later filters on
+    # the parsed fields cannot be pushed below it and re-parse the XML once
+    # per field they read.
     parsed = body.select(
-        "rec_id", F.from_xml("page_xml", PAGE_XML_SCHEMA, PAGE_XML_OPTIONS).alias("p"))
+        "rec_id", F.explode(F.array(F.from_xml("page_xml", PAGE_XML_SCHEMA, PAGE_XML_OPTIONS))).alias("p"))
     p = F.col("p")
     first_rev = p["revision"][0]
     text = first_rev["text"]["_VALUE"]

@@ -12,3 +12,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    Large inputs already arrive in many splits and pass through unchanged; an
+    input stored as a few large row groups (a handful of tasks) is
+    redistributed round-robin so parsing does not run on one core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
