@@ -34,6 +34,13 @@ from pyspark.sql import functions as F
 from linkloom.session import checkpoint_root
 
 SNAPSHOT_PREFIX = "iter"
+RANK_SCHEMA = "id BIGINT, rank DOUBLE"
+LINK_SCHEMA = "src BIGINT, dst BIGINT, w DOUBLE"
+
+
+def read_ranks(spark: SparkSession, path: str) -> DataFrame:
+    """Read a rank snapshot (explicit schema: an empty snapshot has no data files)."""
+    return spark.read.schema(RANK_SCHEMA).parquet(path)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -75,11 +82,11 @@ class RankRun:
     def ranks(self, round_no: int | None = None) -> DataFrame:
         """``id, rank`` of a round (the last round by default)."""
         k = self.rounds if round_no is None else round_no
-        return self.spark.read.parquet(snapshot_path(self.run_dir, k))
+        return read_ranks(self.spark, snapshot_path(self.run_dir, k))
 
     def links(self) -> DataFrame:
         """The run's weighted edge table ``src, dst, w``."""
-        return self.spark.read.parquet(links_path(self.run_dir))
+        return self.spark.read.schema(LINK_SCHEMA).parquet(links_path(self.run_dir))
 
 
 class _Tables:
@@ -188,7 +195,7 @@ def pagerank(edges: DataFrame | None, iterations: int = 10, damping: float = 0.8
     tables = _Tables(spark, n)
     try:
         if is_complete(spark, links_path(run_dir)):
-            links_table = tables.register(links_path(run_dir), "src BIGINT, dst BIGINT, w DOUBLE", "src", "links")
+            links_table = tables.register(links_path(run_dir), LINK_SCHEMA, "src", "links")
         else:
             links_table = tables.write(weighted_links(edges), links_path(run_dir), "src", "links")
         done = last_complete_round(spark, run_dir, iterations)
@@ -199,7 +206,7 @@ def pagerank(edges: DataFrame | None, iterations: int = 10, damping: float = 0.8
                                       "id", f"r{start_round}")
             done = start_round
         else:
-            prev_table = tables.register(snapshot_path(run_dir, done), "id BIGINT, rank DOUBLE", "id", f"r{done}")
+            prev_table = tables.register(snapshot_path(run_dir, done), RANK_SCHEMA, "id", f"r{done}")
         links = spark.table(links_table)
         rounds = done
         if tolerance is not None and done > start_round:
@@ -215,8 +222,8 @@ def pagerank(edges: DataFrame | None, iterations: int = 10, damping: float = 0.8
             prev_table = curr_table
             rounds = k
             if tolerance is not None:
-                change = relative_change(spark.read.parquet(snapshot_path(run_dir, k - 1)),
-                                         spark.read.parquet(snapshot_path(run_dir, k))).first()
+                change = relative_change(read_ranks(spark, snapshot_path(run_dir, k - 1)),
+                                         read_ranks(spark, snapshot_path(run_dir, k))).first()
                 if change["max_change"] is None or change["max_change"] < tolerance:
                     break
         return RankRun(spark, run_dir, rounds)
