@@ -37,3 +37,15 @@ def streaming_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edit counts per title kept up to date from the revision feed, redeliveries counted once."""
     return jobs.streaming_edit_counts(spark, table_stream(spark, data_dir, "revisions"),
                                       _paths(spark, data_dir, "revisions", "edit-counts"))
+
+
+def streaming_hourly_views_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly views per raw title from arriving view files, dropping files more than a day behind."""
+    return jobs.streaming_hourly_views_watermarked(spark, table_stream(spark, data_dir, "view_log"),
+                                                   _paths(spark, data_dir, "view_log", "hourly-watermarked"))
+
+
+def streaming_edits_per_hour_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly distinct edits per namespace from the revision feed, with a one-hour lateness bound."""
+    return jobs.streaming_edits_per_hour_watermarked(spark, table_stream(spark, data_dir, "revisions"),
+                                                     _paths(spark, data_dir, "revisions", "edits-watermarked"))

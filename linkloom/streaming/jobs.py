@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.sources.viewlog import counted_view_lines
@@ -77,3 +77,118 @@ def streaming_edit_counts(spark: SparkSession, revs: DataFrame, paths: StreamPat
         F.count(F.lit(1)).cast("bigint").alias("editcount"))
     run_to_completion(counts, paths)
     return read_result(spark, paths, "title string, editcount bigint")
+
+
+def _committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
+                status.getPath(), "state/_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def streaming_hourly_views_watermarked(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
+                                       lateness_hours: int = 24) -> DataFrame:
+    """Hourly views per title, dropping rows that arrive too far behind.
+
+    A row is late when its ``file_hour`` is more than ``lateness_hours``
+    before the largest ``file_hour`` among rows with a strictly earlier
+    ``loaded_at``. Each micro-batch applies that rule exactly: the largest
+    hour of earlier batches comes from the committed state, the largest hour
+    of earlier arrivals inside the batch from a running maximum over the
+    batch's distinct ``loaded_at`` values. Results, the state and the count of
+    dropped rows per ``file_hour`` are written per batch id, so a replayed
+    batch rewrites the same folders.
+    """
+    limit_us = lateness_hours * 3_600_000_000
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        done = [b for b in _committed_batches(spark, paths.output) if b < batch_id]
+        prev = f"{paths.output}/batch={done[-1]}" if done else None
+        prev_max = (spark.read.parquet(f"{prev}/state").first()["max_hour"] if prev else None)
+        arrivals = batch.groupBy("loaded_at").agg(F.max("file_hour").alias("_m"))
+        # One row per arrival time in this micro-batch (bounded by the trigger size).
+        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+        prior = arrivals.select("loaded_at", F.max("_m").over(earlier).alias("_prior"))
+        if prev_max is not None:
+            prior = prior.select("loaded_at", F.greatest(F.coalesce("_prior", F.lit(prev_max)),
+                                                         F.lit(prev_max)).alias("_prior"))
+        rows = batch.join(F.broadcast(prior), "loaded_at", "inner")
+        late = F.col("_prior").isNotNull() & (
+            F.unix_micros("file_hour") < F.unix_micros("_prior") - F.lit(limit_us))
+        kept = counted_view_lines(rows.where(~late)).groupBy("title", F.col("file_hour").alias("hour")).agg(
+            F.sum("views").cast("bigint").alias("views"))
+        if prev:
+            kept = spark.read.parquet(f"{prev}/result").unionByName(kept).groupBy("title", "hour").agg(
+                F.sum("views").cast("bigint").alias("views"))
+        out = f"{paths.output}/batch={batch_id}"
+        kept.write.mode("overwrite").parquet(f"{out}/result")
+        rows.where(late).groupBy("file_hour").agg(F.count(F.lit(1)).alias("dropped")).write.mode(
+            "overwrite").parquet(f"{out}/late")
+        max_hour = batch.agg(F.max("file_hour")).first()[0]
+        if prev_max is not None and (max_hour is None or prev_max > max_hour):
+            max_hour = prev_max
+        spark.createDataFrame([(max_hour,)], "max_hour timestamp").write.mode("overwrite").parquet(
+            f"{out}/state")
+
+    query = (lines.writeStream.option("checkpointLocation", paths.checkpoint)
+             .foreachBatch(process).trigger(availableNow=True).start())
+    query.awaitTermination()
+    done = _committed_batches(spark, paths.output)
+    if not done:
+        return spark.createDataFrame([], "title string, hour timestamp, views bigint")
+    return spark.read.parquet(f"{paths.output}/batch={done[-1]}/result")
+
+
+def streaming_edits_per_hour_watermarked(spark: SparkSession, revs: DataFrame, paths: StreamPaths,
+                                         lateness_hours: int = 1) -> DataFrame:
+    """Distinct edits per (hour, ns), dropping revisions delivered too far behind.
+
+    A row is late when its ``rev_ts`` is more than ``lateness_hours`` before
+    the largest ``rev_ts`` among rows with a strictly earlier ``seen_at``; the
+    rule is applied per micro-batch as in
+    :func:`streaming_hourly_views_watermarked`. The state is the set of kept
+    ``(hour, ns, rev_id)``, so redelivered revisions count once.
+    """
+    limit_us = lateness_hours * 3_600_000_000
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("rev_ts") / 3600) * 3600)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        done = [b for b in _committed_batches(spark, paths.output) if b < batch_id]
+        prev = f"{paths.output}/batch={done[-1]}" if done else None
+        prev_max = (spark.read.parquet(f"{prev}/state").first()["max_ts"] if prev else None)
+        arrivals = batch.groupBy("seen_at").agg(F.max("rev_ts").alias("_m"))
+        # One row per delivery time in this micro-batch (bounded by the trigger size).
+        earlier = Window.orderBy("seen_at").rowsBetween(Window.unboundedPreceding, -1)
+        prior = arrivals.select("seen_at", F.max("_m").over(earlier).alias("_prior"))
+        if prev_max is not None:
+            prior = prior.select("seen_at", F.greatest(F.coalesce("_prior", F.lit(prev_max)),
+                                                       F.lit(prev_max)).alias("_prior"))
+        rows = batch.join(F.broadcast(prior), "seen_at", "inner")
+        late = F.col("_prior").isNotNull() & (
+            F.unix_micros("rev_ts") < F.unix_micros("_prior") - F.lit(limit_us))
+        kept = rows.where(~late).select(hour.alias("hour"), "ns", "rev_id")
+        if prev:
+            kept = spark.read.parquet(f"{prev}/kept").unionByName(kept)
+        out = f"{paths.output}/batch={batch_id}"
+        kept.distinct().write.mode("overwrite").parquet(f"{out}/kept")
+        max_ts = batch.agg(F.max("rev_ts")).first()[0]
+        if prev_max is not None and (max_ts is None or prev_max > max_ts):
+            max_ts = prev_max
+        spark.createDataFrame([(max_ts,)], "max_ts timestamp").write.mode("overwrite").parquet(f"{out}/state")
+
+    query = (revs.writeStream.option("checkpointLocation", paths.checkpoint)
+             .foreachBatch(process).trigger(availableNow=True).start())
+    query.awaitTermination()
+    done = _committed_batches(spark, paths.output)
+    if not done:
+        return spark.createDataFrame([], "hour timestamp, ns int, edits bigint")
+    kept = spark.read.parquet(f"{paths.output}/batch={done[-1]}/kept")
+    return kept.groupBy("hour", "ns").agg(F.count(F.lit(1)).cast("bigint").alias("edits"))
