@@ -25,7 +25,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BLOCK_WORDS = 512
-CHUNK_ROWS = 1 << 16
+CHUNK_ROWS = 1 << 13
 _DIGITS = 44  # binary digits of a slot number; bounds a run at 17 trillion slots
 
 
