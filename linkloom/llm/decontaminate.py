@@ -21,29 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkloom.llm.textblocks import blocks, texts
-from linkloom.llm.wordhash import SpanHasher, windows
+from linkloom.llm.wordhash import SpanHasher, windows, word_lines
 from linkloom.session import checkpoint_root
 from linkloom.sources.tables import read_table
 
 WINDOW_WORDS = 10
 BENCHMARK_BLOCK_BYTES = 32 << 20
 
-# Letters, digits and every non-ASCII byte form words; A-Z reads as a-z, all else separates.
-_WORD_BYTES = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
 _FOUND = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 
-def word_lines(column: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """All words of all texts joined by blanks, each word's start and end in that, and each text's first word."""
-    words = [x.translate(_WORD_BYTES).split() for x in column]
-    first = np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])
-    line = b" ".join([b" ".join(w) for w in words if w])
-    breaks = np.flatnonzero(np.frombuffer(line, np.uint8) == 0x20)
-    ends = np.append(breaks, len(line)) if line else breaks
-    starts = np.concatenate([[0], breaks + 1]) if line else breaks
-    return line, starts, ends, first
-
-
 class WindowTable:
     """The windows of some benchmark items, by length and sorted by hash."""
 
