@@ -192,11 +192,13 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
                  *(pa.array(s[c].astype(np.int32)) for c in ("before", "windows", "start"))], names=span_schema.names)
 
     spans = docs.select("doc", "text").mapInArrow(cut, span_schema).checkpoint()
-    contents = spans.groupBy(*CONTENT).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "start")).alias("at"))
-    anchors = contents.groupBy("anchor").agg(F.sum("copies").alias("seen"), F.count(F.lit(1)).alias("kinds")).where(
-        "seen > 1")
-    wanted = contents.join(anchors, "anchor").select(
-        *CONTENT, "copies", "at.doc", "at.start", (F.col("kinds") > GROUP_ROWS).alias("crowded"))
+    again = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1").select("anchor")
+    repeated = spans.join(again, "anchor").checkpoint()
+    contents = repeated.groupBy(*CONTENT).agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "start")).alias("at"))
+    crowds = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > GROUP_ROWS)
+    wanted = contents.join(crowds, "anchor", "left").select(
+        *CONTENT, "copies", "at.doc", "at.start", F.col("kinds").isNotNull().alias("crowded"))
     lists = wanted.groupBy("doc").agg(F.collect_list(F.struct(*CONTENT, "copies", "start", "crowded")).alias("spans"))
 
     def fetch(batches):
@@ -226,28 +228,31 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     crowded = single.join(again, ["anchor", "hash"]).groupBy(*CONTENT).agg(F.collect_list(F.struct(
         F.col("window").alias("first"), F.col("window").alias("last"))).alias("ranges"))
     marks = indexed.unionByName(crowded).where(F.size("ranges") > 0).checkpoint()
-    return spans.join(marks, CONTENT).groupBy("doc").agg(F.flatten(F.collect_list(F.transform(
+    return repeated.join(marks, CONTENT).groupBy("doc").agg(F.flatten(F.collect_list(F.transform(
         "ranges", lambda r: F.struct((F.col("start") + r["first"]).alias("first"),
                                      (F.col("start") + r["last"] + length).alias("end"))))).alias("ranges"))
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
-                keep_text: bool = True) -> DataFrame:
-    """``id, n_bytes, n_removed, n_spans, kept_sha256, kept``, one row per document.
+                keep_text: bool = True, others: tuple[str, ...] = ()) -> DataFrame:
+    """``id, n_bytes, n_removed, n_spans, kept_sha256, kept, others``, one row per document.
 
     Every byte covered by a ``length``-byte string that also starts somewhere
     else, in the same document or another, is removed; all occurrences go.
     ``kept`` is what remains as text (null unless ``keep_text``); a character
     that a cut goes through is dropped from it, while the digest is of the exact
     bytes. Null texts read as empty and shorter ones are kept whole. Repeated
-    rows repeat each other, null ids are ids like any other.
+    rows repeat each other, null ids are ids like any other. ``others`` holds
+    the columns of that name, in one struct.
     """
-    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn(
+    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
+                        F.struct(F.lit(0).alias("_"), *others).alias("others")).withColumn(
         "doc", F.struct("id", F.xxhash64("text").alias("hash")))
     schema = T.StructType([
         T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_bytes", T.LongType()),
         T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
-        T.StructField("kept_sha256", T.StringType()), T.StructField("kept", T.StringType())])
+        T.StructField("kept_sha256", T.StringType()), T.StructField("kept", T.StringType()),
+        keyed.schema["others"]])
 
     def cut(batches):
         for batch in blocks(batches):
@@ -270,12 +275,13 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             kept.decode(errors="ignore") if keep_text else None))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("id"), *(
-                pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True))], names=schema.names)
+                pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)), batch.column("others")],
+                names=schema.names)
 
-    return keyed.join(repeated_bytes(keyed, length), "doc", "left").select("id", "text", "ranges").mapInArrow(cut, schema)
+    return keyed.join(repeated_bytes(keyed, length), "doc", "left").select("id", "text", "ranges", "others").mapInArrow(cut, schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left once all long repeated byte strings are removed."""
-    return cut_repeats(read_table(spark, data_dir, "documents"), keep_text=False).drop("kept").withColumnRenamed(
-        "id", "doc_id")
+    return cut_repeats(read_table(spark, data_dir, "documents"), keep_text=False).drop(
+        "kept", "others").withColumnRenamed("id", "doc_id")
