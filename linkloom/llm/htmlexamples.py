@@ -23,7 +23,10 @@ LABELLED_PAGES = (
     east bank of the river, where the road from the village bends towards the hills and the forest begins.</p>
     <p>+ It was built of grey stone by two brothers, who ran it for forty years until the river changed its course one
     spring.</p><p>+ Today it is a school for masons, and visitors can see the wheel on the first Sunday of every month
-    for free.</p></div><div><a href="/4">Terms</a></div><div><a href="/5">Contact us</a></div></body>""",
+    for free.</p><p>+ In the great flood the water rose to the second floor, and the miller, his dog and nine sacks of flour
+    sat on the roof for two nights; a mark on the wall by the door still shows how high it came, and every year on that day
+    the school bakes bread from nine kinds of grain and gives it away at the bridge to anyone who comes by before
+    noon.</p></div><div><a href="/4">Terms</a></div><div><a href="/5">Contact us</a></div></body>""",
     """<body><table><tr><td><a href="/1">Index</a></td><td><a href="/2">Next page</a></td></tr></table><p>+ A short guide to
     tying three knots that hold in wet rope, with the mistakes that most people make on their first try.</p>
     <p>+ Begin with the bowline, since it can be undone after a heavy load and does not slip when the rope moves around
