@@ -192,7 +192,8 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
                  *(pa.array(s[c].astype(np.int32)) for c in ("before", "windows", "start"))], names=span_schema.names)
 
     spans = docs.select("doc", "text").mapInArrow(cut, span_schema).checkpoint()
-    again = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1").select("anchor")
+    again = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1").select(
+        "anchor").checkpoint()  # stored, so that Spark can split a common anchor's rows in the join
     repeated = spans.join(again, "anchor").checkpoint()
     contents = repeated.groupBy(*CONTENT).agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "start")).alias("at"))
