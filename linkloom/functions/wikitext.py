@@ -1,7 +1,7 @@
 """Wikitext to numbered plain text, as one JVM-side column expression.
 
 Markup nests and regular expressions do not, so nested constructs are removed
-innermost first for a bounded, configurable number of passes. The rules:
+innermost first, in passes over a text until one changes nothing. The rules:
 
 * comments, extension tags such as ``<ref>`` (with their content), templates
   and template parameters (nested), tables and page switches vanish;
@@ -39,10 +39,8 @@ EXTENSION_TAGS = (
     "graph", "mapframe", "maplink", "includeonly",
 )
 
-# Named entities decoded: the HTML 4 entity set of the standard library plus &apos;.
-NAMED_ENTITIES = dict(html.entities.name2codepoint, apos=0x27)
-
-NESTING_PASSES = 4
+# Named entities decoded: all of HTML, with the text of each.
+NAMED_ENTITIES = {name[:-1]: text for name, text in html.entities.html5.items() if name.endswith(";")}
 
 # Private markers used while laying out blocks; none can occur in decoded XML text.
 _PARA = "\u0005"      # paragraph break (blank line)
@@ -54,8 +52,8 @@ _HEAD_CLOSE = "\u0002"  # end of a heading level tag
 
 def _entity_map() -> Column:
     pairs = []
-    for name, cp in sorted(NAMED_ENTITIES.items()):
-        pairs += [F.lit(f"&{name};"), F.lit(chr(cp))]
+    for name, text in sorted(NAMED_ENTITIES.items()):
+        pairs += [F.lit(f"&{name};"), F.lit(text)]
     return F.create_map(*pairs)
 
 
@@ -68,15 +66,15 @@ def _code_point_text(cp: Column) -> Column:
 def decode_entities(c: Column) -> Column:
     """Decode ``&#N;``, ``&#xH;`` and the named entities of :data:`NAMED_ENTITIES` in one pass."""
     pieces = F.split(
-        c, r"(?=&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});)|(?<=;)", -1)
+        c, r"(?=&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]{0,31});)|(?<=;)", -1)
     names = _entity_map()
 
     def decode_piece(p: Column) -> Column:
-        dec = try_cast(F.regexp_extract(p, r"^&#([0-9]{1,7});$", 1), "int")
-        hexa = F.conv(F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]{1,6});$", 1), 16, 10).cast("int")
+        dec = try_cast(F.regexp_extract(p, r"^&#([0-9]+);$", 1), "int")
+        hexa = F.conv(F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+);$", 1), 16, 10).cast("int")
         return (
-            F.when(p.rlike(r"^&#[0-9]{1,7};$"), F.coalesce(_code_point_text(dec), p))
-            .when(p.rlike(r"^&#[xX][0-9a-fA-F]{1,6};$"), F.coalesce(_code_point_text(hexa), p))
+            F.when(p.rlike(r"^&#[0-9]+;$"), F.coalesce(_code_point_text(dec), p))
+            .when(p.rlike(r"^&#[xX][0-9a-fA-F]+;$"), F.coalesce(_code_point_text(hexa), p))
             .when(p.rlike(r"^&[A-Za-z][A-Za-z0-9]*;$"), F.coalesce(F.element_at(names, p), p))
             .otherwise(p)
         )
@@ -88,18 +86,33 @@ def _alternatives(names: tuple[str, ...]) -> str:
     return "|".join(names)
 
 
-def _remove_nested(c: Column, category_prefixes: tuple[str, ...], file_prefixes: tuple[str, ...],
-                   passes: int) -> Column:
+_EXTERNAL_LINK = r"\[(?:https?:|ftp:|mailto:|//)[^\[\]\s]*(?:[ \t][^\[\]\n]*)?\]"
+
+
+def _remove_nested(c: Column, category_prefixes: tuple[str, ...], file_prefixes: tuple[str, ...]) -> Column:
+    """Remove nested markup at any depth; a text has at most as many levels as opening marks."""
+    tags = _alternatives(EXTENSION_TAGS)
     removed_links = _alternatives(tuple(category_prefixes) + tuple(file_prefixes))
     special_link = rf"\[\[[ \t]*(?i:{removed_links})[ \t]*:[^\[\]]*\]\]"
-    for _ in range(passes):
+
+    def innermost(c: Column) -> Column:
+        c = F.regexp_replace(c, rf"(?is)<({tags})\b[^<>]*>(?:(?!<\1\b).)*?</\1[ \t]*>", "")
+        c = F.regexp_replace(c, _EXTERNAL_LINK, "")
         c = F.regexp_replace(c, r"\{\{\{[^{}]*\}\}\}", "")
         c = F.regexp_replace(c, r"\{\{[^{}]*\}\}", "")
         c = F.regexp_replace(c, r"(?s)\{\|(?:(?!\{\||\|\}).)*+\|\}", "")
         c = F.regexp_replace(c, special_link, "")
         c = F.regexp_replace(c, r"\[\[[^\[\]|]*\|([^\[\]]*)\]\]", "$1")
-        c = F.regexp_replace(c, r"\[\[([^\[\]|]*)\]\]", "$1")
-    return c
+        return F.regexp_replace(c, r"\[\[([^\[\]|]*)\]\]", "$1")
+
+    def step(state: Column) -> Column:
+        changed = F.transform(F.array(innermost(state["t"])), lambda t: F.struct(
+            t.alias("t"), (t == state["t"]).alias("done")))
+        return F.when(state["done"], state).otherwise(F.get(changed, 0))
+
+    levels = F.sequence(F.lit(0), F.regexp_count(c, F.lit(r"\{\{|\{\||\[|<[a-zA-Z]")))
+    return F.aggregate(levels, F.struct(c.alias("t"), F.lit(False).alias("done")), lambda state, _: step(state),
+                       lambda state: state["t"])
 
 
 _HEADING = r"^(={1,6})[ \t]*(.+?)[ \t]*\1$"
@@ -155,17 +168,15 @@ def _number_headings(levels: Column) -> Column:
     return F.aggregate(levels, init, step, lambda acc: acc["out"])
 
 
-def _strip_markup(t: Column, category_prefixes, file_prefixes, passes) -> Column:
+def _strip_markup(t: Column, category_prefixes, file_prefixes) -> Column:
     t = F.regexp_replace(t, r"\r\n?", "\n")
     t = F.regexp_replace(t, r"(?s)<!--.*?(?:-->|$)", "")
     tags = _alternatives(EXTENSION_TAGS)
     t = F.regexp_replace(t, rf"(?i)<(?:{tags})\b[^<>]*/>", "")
-    t = F.regexp_replace(t, rf"(?is)<({tags})\b[^<>]*>.*?</\1[ \t]*>", "")
-    t = _remove_nested(t, category_prefixes, file_prefixes, passes)
-    t = F.regexp_replace(t, r"\[(?:https?:|ftp:|mailto:|//)[^\[\]\s]*(?:[ \t][^\]\n]*)?\]", "")
-    t = F.regexp_replace(t, r"__[A-Z]+__", "")
     t = F.regexp_replace(t, r"'''''|'''|''", "")
-    t = F.regexp_replace(t, r"(?i)</?br[ \t]*/?[ \t]*>", _BR)
+    t = _remove_nested(t, category_prefixes, file_prefixes)
+    t = F.regexp_replace(t, r"__[\p{Lu}\p{Lo}]+__", "")
+    t = F.regexp_replace(t, r"(?i)</?br\b[^<>]*>", _BR)
     t = F.regexp_replace(t, r"</?[A-Za-z][A-Za-z0-9]*(?:[ \t\n][^<>]*)?/?>", "")
     return F.regexp_replace(t, r"[\t\u000B\u000C]", " ")
 
@@ -183,8 +194,7 @@ _HEAD_TAG = f"{_HEAD_OPEN}([1-6]){_HEAD_CLOSE}"
 
 def with_plain_text(df: DataFrame, source: str, target: str,
                     category_prefixes: tuple[str, ...] = CATEGORY_PREFIXES,
-                    file_prefixes: tuple[str, ...] = FILE_PREFIXES,
-                    passes: int = NESTING_PASSES) -> DataFrame:
+                    file_prefixes: tuple[str, ...] = FILE_PREFIXES) -> DataFrame:
     """Add column ``target`` with the plain text of wikitext column ``source``.
 
     The conversion runs as a few projections so that each intermediate text
@@ -193,7 +203,7 @@ def with_plain_text(df: DataFrame, source: str, target: str,
     tmp = f"_{target}_text"
     chunks, levels = f"_{target}_chunks", f"_{target}_levels"
     staged = df.withColumn(tmp, _resolve_markers(_layout(
-        _strip_markup(F.col(source), category_prefixes, file_prefixes, passes))))
+        _strip_markup(F.col(source), category_prefixes, file_prefixes))))
     staged = staged.withColumn(chunks, F.split(F.col(tmp), _HEAD_TAG, -1)).withColumn(
         levels, F.transform(F.regexp_extract_all(F.col(tmp), F.lit(_HEAD_TAG), F.lit(1)),
                             lambda x: x.cast("int")))
@@ -202,5 +212,5 @@ def with_plain_text(df: DataFrame, source: str, target: str,
         F.array_join(F.zip_with(_number_headings(F.col(levels)), F.slice(F.col(chunks), 2, F.size(F.col(chunks))),
                                 lambda n, ch: F.concat(n, ch)), ""),
     )
-    out = staged.withColumn(tmp, F.regexp_replace(numbered, r"^\s+|\s+$", "")).drop(chunks, levels)
+    out = staged.withColumn(tmp, F.regexp_replace(F.regexp_replace(numbered, r"(?m) +$", ""), r"^\s+|\s+$", "")).drop(chunks, levels)
     return out.withColumn(target, decode_entities(F.col(tmp))).drop(tmp)

@@ -75,7 +75,7 @@ def view_file_loads(view_log: DataFrame) -> DataFrame:
 
 def distinct_titles_per_day(view_log: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """``day, project, titles_est``: HyperLogLog++ estimate of distinct raw titles per day and project."""
-    lines = counted_view_lines(view_log.dropDuplicates(["file_hour", "line"]))
+    lines = counted_view_lines(view_log)
     return lines.groupBy(utc_day("file_hour").alias("day"), "project").agg(
         F.approx_count_distinct("title", relative_sd).cast("double").alias("titles_est"))
 

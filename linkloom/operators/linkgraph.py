@@ -25,16 +25,17 @@ def _link_key(normalize: bool):
     return normalize_title("to_title") if normalize else F.col("to_title")
 
 
-def resolve_links(links: DataFrame, articles: DataFrame, normalize: bool = True) -> DataFrame:
+def resolve_links(links: DataFrame, titles: DataFrame, normalize: bool = True) -> DataFrame:
     """Edges ``src, dst``: each well-formed link whose title matches an article title.
 
     With ``normalize`` the link title has ``_`` read as a space; otherwise it
     is compared exactly as stored. ``dst`` is the largest page id with that
-    title. Repeated links give repeated edges and self-links stay.
+    title, as :func:`title_ids` gives it in ``titles``. Repeated links give
+    repeated edges and self-links stay.
     """
     ok, _ = split_malformed_links(links)
     keyed = ok.select(F.col("from_id").alias("src"), _link_key(normalize).alias("_key"))
-    return keyed.join(title_ids(articles), F.col("_key") == F.col("_title"), "inner").select(
+    return keyed.join(titles, F.col("_key") == F.col("_title"), "inner").select(
         "src", F.col("_title_id").alias("dst"))
 
 
@@ -60,10 +61,9 @@ def in_link_counts(edges: DataFrame) -> DataFrame:
         F.count(F.when(F.col("src") != F.col("dst"), F.lit(1))).alias("linking_pages"))
 
 
-def out_degree_histogram(adjacency: DataFrame) -> DataFrame:
-    """Number of nodes per out-degree (``size(links)``)."""
-    return adjacency.groupBy(F.size("links").cast("bigint").alias("out_degree")).agg(
-        F.count(F.lit(1)).alias("nodes"))
+def out_degree_histogram(edges: DataFrame) -> DataFrame:
+    """Number of edge sources per out-degree."""
+    return out_degrees(edges).groupBy("out_degree").agg(F.count(F.lit(1)).alias("nodes"))
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ definitions. Only the rank rounds materialise data (their snapshots).
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +21,23 @@ from linkloom.sources import dump, siteinfo, sqldump
 from linkloom.sources.tables import read_table, table_path
 
 RANK_INPUTS = ("dump_pages", "pagelinks", "redirect_sql", "siteinfo")
+# Part of the name of every stored relation; raise it when parsing, cleaning or ranking gives other results.
+PLAN_VERSION = 2
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
-    """Hash of the input tables' paths, sizes and modification times."""
+    """Hash of the path, size and modification time of every file of the input tables, and of the plan version."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    parts = [str(PLAN_VERSION)]
     for name in names:
         p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
         fs = p.getFileSystem(conf)
-        status = fs.getFileStatus(p)
-        parts.append(f"{fs.makeQualified(p).toString()}|{fs.getContentSummary(p).getLength()}|"
-                     f"{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:20]
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            parts.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:20]
 
 
 class WikiRun:
@@ -48,10 +52,20 @@ class WikiRun:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def stored(self, name: str, inputs: tuple[str, ...], rows: Callable[[], DataFrame]) -> DataFrame:
+        """``rows()`` from the shared checkpoint folder, written there first if these inputs are new."""
+        key = input_fingerprint(self.spark, self.data_dir, inputs)
+        path = f"{checkpoint_root(self.spark)}/linkloom-stored/{name}-{key}"
+        done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        if not done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+            rows().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     # Parsed inputs.
-    @property
+    @cached_property
     def pages(self) -> DataFrame:
-        return dump.page_records(self.table("dump_pages"))
+        """The page dump, parsed once for all jobs."""
+        return self.stored("pages", ("dump_pages",), lambda: dump.page_records(self.table("dump_pages")))
 
     @property
     def namespaces(self) -> DataFrame:
@@ -80,7 +94,12 @@ class WikiRun:
 
     # Graph.
     def edges_for(self, normalize: bool = True) -> DataFrame:
-        return linkgraph.resolve_links(self.links, self.articles, normalize=normalize)
+        return linkgraph.resolve_links(self.links, self.titles, normalize=normalize)
+
+    @cached_property
+    def titles(self) -> DataFrame:
+        """One page id per article title. Stored, so that Spark can split a hub title's links in the join."""
+        return self.stored("titles", ("dump_pages", "redirect_sql"), lambda: linkgraph.title_ids(self.articles))
 
     @property
     def edges(self) -> DataFrame:

@@ -23,7 +23,7 @@ def in_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of ranked nodes per out-degree."""
-    return linkgraph.out_degree_histogram(WikiRun(spark, data_dir).adjacency)
+    return linkgraph.out_degree_histogram(WikiRun(spark, data_dir).edges)
 
 
 def orphan_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +63,14 @@ def links_into_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_linking_pages_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct linking pages per link target."""
+    """Distinct linking pages per link target, itself included.
+
+    Counted exactly: most targets have few links, where one sketch per target
+    would be larger than the ids it stands for.
+    """
     edges = WikiRun(spark, data_dir).edges
-    return edges.groupBy(F.col("dst").alias("page_id")).agg(
-        F.approx_count_distinct("src", 0.01).cast("double").alias("linking_est"))
+    return edges.distinct().groupBy(F.col("dst").alias("page_id")).agg(
+        F.count(F.lit(1)).cast("double").alias("linking_est"))
 
 
 # Ranks.
@@ -110,7 +114,8 @@ def pages_by_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages the dump holds more than once, and whether all copies are identical."""
     pages = WikiRun(spark, data_dir).pages
-    body = F.struct("ns", "title", "redirect_title", "rev_id", "wikitext")
+    # A digest stands for the text, which would be far more to sort and move.
+    body = F.struct("ns", "title", "redirect_title", "rev_id", F.sha2("wikitext", 256).alias("text"))
     per_page = pages.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("copies"), F.min(body).alias("_lo"), F.max(body).alias("_hi"))
     return per_page.where(F.col("copies") > 1).select(

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.plans.inputs import input_fingerprint
 from linkloom.session import checkpoint_root
 from linkloom.sources.tables import table_path
 from linkloom.streaming import jobs
 
 
 def _paths(spark: SparkSession, data_dir: str, table: str, job: str) -> jobs.StreamPaths:
-    key = input_fingerprint(spark, data_dir, (table,))
+    # Named after the table alone: files that arrive later carry on from the same checkpoint.
+    key = hashlib.sha1(table_path(data_dir, table).encode()).hexdigest()[:20]
     root = f"{checkpoint_root(spark)}/linkloom-streams/{job}-{key}"
     return jobs.StreamPaths(checkpoint=f"{root}/checkpoint", output=f"{root}/result")
 

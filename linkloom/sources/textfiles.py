@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.common import try_cast
 from pyspark.sql.types import StructType
 
+from linkloom.functions.common import try_cast
+
 
 def _as_text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
@@ -33,8 +34,10 @@ def write_tsv(df: DataFrame, path: str, columns: list[str] | None = None,
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Positional tab-separated scan: no header and no quoting; empty fields are kept."""
-    return (spark.read.schema(schema).option("sep", "\t").option("quote", "")
-            .option("escape", "").option("header", "false").option("mode", "PERMISSIVE").csv(path))
+    fields = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).fields
+    parts = spark.read.text(path).select(F.split("value", "\t", -1).alias("parts"))
+    return parts.select(*(try_cast(F.get("parts", k), f.dataType.simpleString()).alias(f.name)
+                          for k, f in enumerate(fields)))
 
 
 def keyed_json_line(df: DataFrame, key: str, fields: list[str]) -> DataFrame:

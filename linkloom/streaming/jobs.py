@@ -1,17 +1,18 @@
 """Continuously maintained totals with Structured Streaming.
 
-Each job reads a table folder as a file stream (new files are new arrivals),
-keeps its aggregation state in a checkpoint folder and rewrites its result
-table from each micro-batch. Progress and state live in the checkpoint, so a
-stopped job resumes where it left off without counting a row twice or
-skipping one, and rerunning a finished job changes nothing.
+Each job reads a table folder as a file stream (new files are new arrivals)
+and keeps its progress in a checkpoint folder, so a stopped job carries on
+with the files it has not read. What a batch adds is written once, under the
+batch's number: a replayed batch replaces its own folder, and earlier folders
+are never rewritten. Results are sums over the batch folders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.sources.viewlog import counted_view_lines
@@ -25,31 +26,6 @@ class StreamPaths:
     output: str
 
 
-def _rewrite_result(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch carries the complete aggregate; replacing the result table
-        # makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(output)
-    return write
-
-
-def run_to_completion(stream: DataFrame, paths: StreamPaths, output_mode: str = "complete") -> None:
-    """Process everything available now, then stop; state and progress stay in ``paths.checkpoint``."""
-    query = (stream.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", paths.checkpoint)
-             .foreachBatch(_rewrite_result(paths.output))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-
-
-def read_result(spark: SparkSession, paths: StreamPaths, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(paths.output)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                 max_files_per_trigger: int = 1) -> DataFrame:
     """Parquet files arriving in ``folder`` (optionally only names matching ``file_glob``) as a stream."""
@@ -59,39 +35,63 @@ def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
+def append_batches(stream: DataFrame, paths: StreamPaths, parts: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Process everything available now: each named part of a batch goes to ``output/<name>/batch=<id>``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for name, part in parts.items():
+            part(batch).write.mode("overwrite").parquet(f"{paths.output}/{name}/batch={batch_id}")
+
+    stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write).trigger(
+        availableNow=True).start().awaitTermination()
+
+
+def read_batches(spark: SparkSession, paths: StreamPaths, name: str, schema: str) -> DataFrame:
+    """All batches of one part; no rows if nothing has arrived yet."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{paths.output}/{name}")
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{paths.output}/{name}")
+
+
 def streaming_view_totals(spark: SparkSession, lines: DataFrame, paths: StreamPaths) -> DataFrame:
     """Running ``title, pageview`` totals over a stream of view-log rows."""
-    totals = counted_view_lines(lines).groupBy("title").agg(F.sum("views").cast("bigint").alias("pageview"))
-    run_to_completion(totals, paths)
-    return read_result(spark, paths, "title string, pageview bigint")
+    total = F.sum("views").cast("bigint")
+    append_batches(lines, paths, {
+        "views": lambda batch: counted_view_lines(batch).groupBy("title").agg(total.alias("views"))})
+    return read_batches(spark, paths, "views", "title string, views bigint").groupBy("title").agg(
+        total.alias("pageview"))
 
 
 def streaming_edit_counts(spark: SparkSession, revs: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Running ``title, editcount`` over a revision feed; a redelivered revision counts once.
+    """Running ``title, editcount`` over a revision feed; a redelivered revision counts once."""
+    append_batches(revs, paths, {"edits": lambda batch: batch.select("rev_id", "title").dropDuplicates(["rev_id"])})
+    edits = read_batches(spark, paths, "edits", "rev_id bigint, title string").dropDuplicates(["rev_id"])
+    return edits.groupBy("title").agg(F.count(F.lit(1)).cast("bigint").alias("editcount"))
 
-    Seen revision ids are kept in the deduplication state however late a copy
-    arrives (the state grows with the number of revisions; on a cluster use
-    the RocksDB state store provider).
+
+def latest_before(arrivals: DataFrame, arrival: str, event: str) -> DataFrame:
+    """``arrival, latest``: the largest ``event`` among rows that arrived strictly earlier, null for the first.
+
+    ``arrivals`` has any number of rows per arrival time. The running maximum
+    is taken inside each day of arrival and over the days before it, so no
+    task holds all arrival times.
     """
-    counts = revs.select("rev_id", "title").dropDuplicates(["rev_id"]).groupBy("title").agg(
-        F.count(F.lit(1)).cast("bigint").alias("editcount"))
-    run_to_completion(counts, paths)
-    return read_result(spark, paths, "title string, editcount bigint")
+    day = F.floor(F.unix_seconds(arrival) / 86_400)
+    times = arrivals.groupBy(arrival).agg(F.max(event).alias("_top")).withColumn("_day", day)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = times.groupBy("_day").agg(F.max("_top").alias("_top")).select(
+        F.col("_day").alias("_of"), F.max("_top").over(earlier.orderBy("_day")).alias("_before"))  # one row per day
+    inside = times.withColumn("_inside", F.max("_top").over(earlier.partitionBy("_day").orderBy(arrival)))
+    return inside.join(days, F.col("_day") == F.col("_of")).select(arrival, F.greatest("_before", "_inside").alias("latest"))
 
 
-def _committed_batches(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "state/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def _on_time(rows: DataFrame, arrivals: DataFrame, arrival: str, event: str, lateness_hours: int) -> DataFrame:
+    """Rows whose event is at most ``lateness_hours`` behind the latest event that arrived before them."""
+    prior = latest_before(arrivals, arrival, event).withColumnRenamed(arrival, "_arrival")
+    behind: Column = F.unix_micros(event) < F.unix_micros("latest") - F.lit(lateness_hours * 3_600_000_000)
+    return rows.join(prior, F.col(arrival).eqNullSafe(F.col("_arrival"))).where(
+        F.col("latest").isNull() | ~behind).drop("latest", "_arrival")
 
 
 def streaming_hourly_views_watermarked(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
@@ -100,51 +100,17 @@ def streaming_hourly_views_watermarked(spark: SparkSession, lines: DataFrame, pa
 
     A row is late when its ``file_hour`` is more than ``lateness_hours``
     before the largest ``file_hour`` among rows with a strictly earlier
-    ``loaded_at``. Each micro-batch applies that rule exactly: the largest
-    hour of earlier batches comes from the committed state, the largest hour
-    of earlier arrivals inside the batch from a running maximum over the
-    batch's distinct ``loaded_at`` values. Results, the state and the count of
-    dropped rows per ``file_hour`` are written per batch id, so a replayed
-    batch rewrites the same folders.
+    ``loaded_at``. Batches keep their sums per arrival time, so the rule holds
+    however the rows are spread over files and in whatever order these come.
     """
-    limit_us = lateness_hours * 3_600_000_000
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        done = [b for b in _committed_batches(spark, paths.output) if b < batch_id]
-        prev = f"{paths.output}/batch={done[-1]}" if done else None
-        prev_max = (spark.read.parquet(f"{prev}/state").first()["max_hour"] if prev else None)
-        arrivals = batch.groupBy("loaded_at").agg(F.max("file_hour").alias("_m"))
-        # One row per arrival time in this micro-batch (bounded by the trigger size).
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        prior = arrivals.select("loaded_at", F.max("_m").over(earlier).alias("_prior"))
-        if prev_max is not None:
-            prior = prior.select("loaded_at", F.greatest(F.coalesce("_prior", F.lit(prev_max)),
-                                                         F.lit(prev_max)).alias("_prior"))
-        rows = batch.join(F.broadcast(prior), "loaded_at", "inner")
-        late = F.col("_prior").isNotNull() & (
-            F.unix_micros("file_hour") < F.unix_micros("_prior") - F.lit(limit_us))
-        kept = counted_view_lines(rows.where(~late)).groupBy("title", F.col("file_hour").alias("hour")).agg(
-            F.sum("views").cast("bigint").alias("views"))
-        if prev:
-            kept = spark.read.parquet(f"{prev}/result").unionByName(kept).groupBy("title", "hour").agg(
-                F.sum("views").cast("bigint").alias("views"))
-        out = f"{paths.output}/batch={batch_id}"
-        kept.write.mode("overwrite").parquet(f"{out}/result")
-        rows.where(late).groupBy("file_hour").agg(F.count(F.lit(1)).alias("dropped")).write.mode(
-            "overwrite").parquet(f"{out}/late")
-        max_hour = batch.agg(F.max("file_hour")).first()[0]
-        if prev_max is not None and (max_hour is None or prev_max > max_hour):
-            max_hour = prev_max
-        spark.createDataFrame([(max_hour,)], "max_hour timestamp").write.mode("overwrite").parquet(
-            f"{out}/state")
-
-    query = (lines.writeStream.option("checkpointLocation", paths.checkpoint)
-             .foreachBatch(process).trigger(availableNow=True).start())
-    query.awaitTermination()
-    done = _committed_batches(spark, paths.output)
-    if not done:
-        return spark.createDataFrame([], "title string, hour timestamp, views bigint")
-    return spark.read.parquet(f"{paths.output}/batch={done[-1]}/result")
+    total = F.sum("views").cast("bigint").alias("views")
+    append_batches(lines, paths, {
+        "views": lambda batch: counted_view_lines(batch).groupBy("title", "file_hour", "loaded_at").agg(total),
+        "arrivals": lambda batch: batch.groupBy("loaded_at").agg(F.max("file_hour").alias("file_hour"))})
+    views = read_batches(spark, paths, "views", "title string, file_hour timestamp, loaded_at timestamp, views bigint")
+    arrivals = read_batches(spark, paths, "arrivals", "loaded_at timestamp, file_hour timestamp")
+    return _on_time(views, arrivals, "loaded_at", "file_hour", lateness_hours).groupBy(
+        "title", F.col("file_hour").alias("hour")).agg(total)
 
 
 def streaming_edits_per_hour_watermarked(spark: SparkSession, revs: DataFrame, paths: StreamPaths,
@@ -152,43 +118,15 @@ def streaming_edits_per_hour_watermarked(spark: SparkSession, revs: DataFrame, p
     """Distinct edits per (hour, ns), dropping revisions delivered too far behind.
 
     A row is late when its ``rev_ts`` is more than ``lateness_hours`` before
-    the largest ``rev_ts`` among rows with a strictly earlier ``seen_at``; the
-    rule is applied per micro-batch as in
-    :func:`streaming_hourly_views_watermarked`. The state is the set of kept
-    ``(hour, ns, rev_id)``, so redelivered revisions count once.
+    the largest ``rev_ts`` among rows with a strictly earlier ``seen_at``.
+    Redelivered revisions count once.
     """
-    limit_us = lateness_hours * 3_600_000_000
+    append_batches(revs, paths, {
+        "edits": lambda batch: batch.select("rev_id", "ns", "rev_ts", "seen_at").distinct(),
+        "arrivals": lambda batch: batch.groupBy("seen_at").agg(F.max("rev_ts").alias("rev_ts"))})
+    edits = read_batches(spark, paths, "edits", "rev_id bigint, ns int, rev_ts timestamp, seen_at timestamp")
+    arrivals = read_batches(spark, paths, "arrivals", "seen_at timestamp, rev_ts timestamp")
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("rev_ts") / 3600) * 3600)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        done = [b for b in _committed_batches(spark, paths.output) if b < batch_id]
-        prev = f"{paths.output}/batch={done[-1]}" if done else None
-        prev_max = (spark.read.parquet(f"{prev}/state").first()["max_ts"] if prev else None)
-        arrivals = batch.groupBy("seen_at").agg(F.max("rev_ts").alias("_m"))
-        # One row per delivery time in this micro-batch (bounded by the trigger size).
-        earlier = Window.orderBy("seen_at").rowsBetween(Window.unboundedPreceding, -1)
-        prior = arrivals.select("seen_at", F.max("_m").over(earlier).alias("_prior"))
-        if prev_max is not None:
-            prior = prior.select("seen_at", F.greatest(F.coalesce("_prior", F.lit(prev_max)),
-                                                       F.lit(prev_max)).alias("_prior"))
-        rows = batch.join(F.broadcast(prior), "seen_at", "inner")
-        late = F.col("_prior").isNotNull() & (
-            F.unix_micros("rev_ts") < F.unix_micros("_prior") - F.lit(limit_us))
-        kept = rows.where(~late).select(hour.alias("hour"), "ns", "rev_id")
-        if prev:
-            kept = spark.read.parquet(f"{prev}/kept").unionByName(kept)
-        out = f"{paths.output}/batch={batch_id}"
-        kept.distinct().write.mode("overwrite").parquet(f"{out}/kept")
-        max_ts = batch.agg(F.max("rev_ts")).first()[0]
-        if prev_max is not None and (max_ts is None or prev_max > max_ts):
-            max_ts = prev_max
-        spark.createDataFrame([(max_ts,)], "max_ts timestamp").write.mode("overwrite").parquet(f"{out}/state")
-
-    query = (revs.writeStream.option("checkpointLocation", paths.checkpoint)
-             .foreachBatch(process).trigger(availableNow=True).start())
-    query.awaitTermination()
-    done = _committed_batches(spark, paths.output)
-    if not done:
-        return spark.createDataFrame([], "hour timestamp, ns int, edits bigint")
-    kept = spark.read.parquet(f"{paths.output}/batch={done[-1]}/kept")
-    return kept.groupBy("hour", "ns").agg(F.count(F.lit(1)).cast("bigint").alias("edits"))
+    return _on_time(edits, arrivals, "seen_at", "rev_ts", lateness_hours).select(
+        hour.alias("hour"), "ns", "rev_id").distinct().groupBy("hour", "ns").agg(
+        F.count(F.lit(1)).cast("bigint").alias("edits"))

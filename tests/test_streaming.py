@@ -63,3 +63,29 @@ def test_watermarked_edits_per_hour(spark, dataset):
     got = {(_utc(r["hour"]), r["ns"]): r["edits"]
            for r in streams.streaming_edits_per_hour_watermarked(spark, d).collect()}
     assert got == {k: len(v) for k, v in kept.items()}
+
+
+def test_file_layout_and_later_files(spark, tmp_path):
+    """Arrivals out of order and cut across files give the same hours; a file that comes later is added."""
+    rows = spark.read.parquet(f"{data_dir('sf0.01')}/view_log.parquet").orderBy("loaded_at", "file_hour", "line").toPandas()
+    table = tmp_path / "view_log.parquet"
+    table.mkdir()
+    cuts = [0, len(rows) // 3 + 1, len(rows) // 2, len(rows) - 50, len(rows)]
+    parts = [rows[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def add(k):
+        spark.createDataFrame(parts[k]).coalesce(1).write.parquet(str(tmp_path / f"part{k}"))
+        next((tmp_path / f"part{k}").glob("part-*.parquet")).rename(table / f"{9 - k}.parquet")
+
+    for k in (2, 0, 1):
+        add(k)
+    streams.streaming_hourly_views_watermarked(spark, str(tmp_path))
+    first = streams.streaming_pageview_totals(spark, str(tmp_path)).agg({"pageview": "sum"}).first()[0]
+    add(3)
+    whole = data_dir("sf0.01")
+    got = streams.streaming_hourly_views_watermarked(spark, str(tmp_path))
+    want = streams.streaming_hourly_views_watermarked(spark, whole)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    totals = streams.streaming_pageview_totals(spark, str(tmp_path))
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, documents.pageview_totals(spark, whole).collect()))
+    assert first < totals.agg({"pageview": "sum"}).first()[0]
