@@ -74,6 +74,29 @@ def approx_linking_pages_per_target(spark: SparkSession, data_dir: str) -> DataF
 
 
 # Ranks.
+def rank_snapshot_diff(spark: SparkSession, data_dir: str, before: int = 9, after: int = 10) -> DataFrame:
+    """Per node, the rank change between two saved rounds; changes within rounding noise are 0."""
+    run = WikiRun(spark, data_dir).rank_run()
+    old = run.ranks(before).select("id", F.col("rank").alias("rank_before"))
+    both = old.join(run.ranks(after).select("id", F.col("rank").alias("rank_after")), "id")
+    change = F.col("rank_after") - F.col("rank_before")
+    noise = F.abs(change) < 1e-9 * F.col("rank_before")
+    return both.withColumn("change", F.when(noise, 0.0).otherwise(change)).withColumn(
+        "rel_change", F.col("change") / F.col("rank_before"))
+
+
+def namespace_rank_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank held by each namespace of the ranked link sources; null stands for ids without a page record."""
+    run = WikiRun(spark, data_dir)
+    ns = run.pages.groupBy(F.col("page_id").alias("_p")).agg(F.max("ns").alias("ns"))
+    per_ns = run.ranks.join(ns, F.col("id") == F.col("_p"), "left").groupBy("ns").agg(
+        F.count(F.lit(1)).alias("nodes"), F.sum("rank").alias("rank_total"))
+    names = F.broadcast(run.namespaces.select(F.col("ns").alias("_ns"), "name"))
+    total = F.broadcast(run.ranks.agg(F.sum("rank").alias("_all")))  # one row
+    return per_ns.join(names, F.col("ns") == F.col("_ns"), "left").join(total).select(
+        "ns", "name", "nodes", "rank_total", (F.col("rank_total") / F.col("_all")).alias("share"))
+
+
 def ranked_non_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked ids that are not articles, with the namespace of their page record."""
     run = WikiRun(spark, data_dir)
