@@ -56,24 +56,32 @@ def descriptions(pages: DataFrame, namespace: int = 0) -> DataFrame:
     return with_plain_text(texts, "wikitext", "description").select("page_id", "title", "description")
 
 
+def one_per_page(descs: DataFrame) -> DataFrame:
+    """One description per page id: the largest title, then the largest description."""
+    return descs.groupBy("page_id").agg(F.max(F.struct("title", "description")).alias("d")).select(
+        "page_id", F.col("d.title").alias("title"), F.col("d.description").alias("description"))
+
+
 def join_features(descs: DataFrame, views: DataFrame, edits: DataFrame, fill: bool = True) -> DataFrame:
-    """``page_id, title, description, pageview, editcount`` per page id.
+    """``page_id, title, description, pageview, editcount`` for each row of ``descs`` (one per page id).
 
-    One description per page id (largest title, then description). View
-    totals are matched on their title with ``_`` read as a space (colliding
-    titles are summed); edit counts on the identical title. Missing counts are
-    0, or null when ``fill`` is false. Counts of titles without a page drop out.
+    View totals are matched on their title with ``_`` read as a space
+    (colliding titles are summed); edit counts on the identical title. Missing
+    counts are 0, or null when ``fill`` is false. Counts of titles without a
+    page drop out. The counts are joined to ids and titles first, so the texts
+    move once.
     """
-    one = descs.groupBy("page_id").agg(F.max(F.struct("title", "description")).alias("d")).select(
-        "page_id", F.col("d.title").alias("title"), F.col("d.description").alias("description"))
+    one = descs.select(F.col("page_id").alias("_id"), F.col("title").alias("_name"))
     v = views.groupBy(normalize_title("title").alias("_vt")).agg(F.sum("pageview").alias("_pv"))
     e = edits.select(F.col("title").alias("_et"), F.col("editcount").alias("_ec"))
-    joined = (one.join(v, F.col("title") == F.col("_vt"), "left")
-              .join(e, F.col("title") == F.col("_et"), "left"))
+    counts = (one.join(v, F.col("_name") == F.col("_vt"), "left")
+              .join(e, F.col("_name") == F.col("_et"), "left"))
     pv, ec = F.col("_pv").cast("bigint"), F.col("_ec").cast("bigint")
     if fill:
         pv, ec = F.coalesce(pv, F.lit(0)).cast("bigint"), F.coalesce(ec, F.lit(0)).cast("bigint")
-    return joined.select("page_id", "title", "description", pv.alias("pageview"), ec.alias("editcount"))
+    counts = counts.select("_id", pv.alias("pageview"), ec.alias("editcount"))
+    return descs.join(counts, F.col("page_id") == F.col("_id")).select(
+        "page_id", "title", "description", "pageview", "editcount")
 
 
 def shape_documents(scored: DataFrame) -> DataFrame:
@@ -117,8 +125,8 @@ def bulk_actions(docs: DataFrame, index: str) -> DataFrame:
 
 
 def write_bulk_file(actions: DataFrame, path: str) -> None:
-    """Write newline-delimited action and source lines (a bulk request body per part file)."""
-    actions.select(F.concat_ws("\n", "action", "source").alias("value")).write.mode("overwrite").text(path)
+    """Write newline-delimited action and source lines (a bulk request body per part file) to a new folder."""
+    actions.select(F.concat_ws("\n", "action", "source").alias("value")).write.text(path)
 
 
 def push_bulk(actions: DataFrame, sender, batch_size: int = 500) -> None:

@@ -30,13 +30,14 @@ def resolve_links(links: DataFrame, titles: DataFrame, normalize: bool = True) -
 
     With ``normalize`` the link title has ``_`` read as a space; otherwise it
     is compared exactly as stored. ``dst`` is the largest page id with that
-    title, as :func:`title_ids` gives it in ``titles``. Repeated links give
-    repeated edges and self-links stay.
+    title, as :func:`title_ids` gives it in ``titles``; further columns of
+    ``titles`` are kept. Repeated links give repeated edges and self-links stay.
     """
     ok, _ = split_malformed_links(links)
     keyed = ok.select(F.col("from_id").alias("src"), _link_key(normalize).alias("_key"))
+    further = [c for c in titles.columns if c not in ("_title", "_title_id")]
     return keyed.join(titles, F.col("_key") == F.col("_title"), "inner").select(
-        "src", F.col("_title_id").alias("dst"))
+        "src", F.col("_title_id").alias("dst"), *further)
 
 
 def unresolved_titles(links: DataFrame, articles: DataFrame, normalize: bool = True) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.session import checkpoint_root
+from linkloom.sources.tables import finished_copy, unused_path
 
 SNAPSHOT_PREFIX = "iter"
 RANK_SCHEMA = "id BIGINT, rank DOUBLE"
@@ -43,18 +44,6 @@ def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RANK_SCHEMA).parquet(path)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
-    fs, p = _hadoop_path(spark, f"{path.rstrip('/')}/_SUCCESS")
-    return bool(fs.exists(p))
-
-
 def snapshot_path(run_dir: str, round_no: int) -> str:
     return f"{run_dir.rstrip('/')}/{SNAPSHOT_PREFIX}{round_no:02d}"
 
@@ -66,7 +55,7 @@ def links_path(run_dir: str) -> str:
 def last_complete_round(spark: SparkSession, run_dir: str, max_round: int) -> int | None:
     """The largest round in ``0..max_round`` whose snapshot is complete, or None."""
     for k in range(max_round, -1, -1):
-        if is_complete(spark, snapshot_path(run_dir, k)):
+        if finished_copy(spark, snapshot_path(run_dir, k)):
             return k
     return None
 
@@ -82,14 +71,14 @@ class RankRun:
     def ranks(self, round_no: int | None = None) -> DataFrame:
         """``id, rank`` of a round (the last round by default)."""
         k = self.rounds if round_no is None else round_no
-        return read_ranks(self.spark, snapshot_path(self.run_dir, k))
+        return read_ranks(self.spark, finished_copy(self.spark, snapshot_path(self.run_dir, k)))
 
     def links(self) -> DataFrame:
         """The run's weighted edge table ``src, dst, w``."""
-        return self.spark.read.schema(LINK_SCHEMA).parquet(links_path(self.run_dir))
+        return self.spark.read.schema(LINK_SCHEMA).parquet(finished_copy(self.spark, links_path(self.run_dir)))
 
 
-class _Tables:
+class BucketedTables:
     """Session-catalog registrations of the bucketed tables of one run."""
 
     def __init__(self, spark: SparkSession, buckets: int):
@@ -105,15 +94,15 @@ class _Tables:
 
     def write(self, df: DataFrame, path: str, key: str, suffix: str) -> str:
         name = self._name(suffix)
-        (df.write.mode("overwrite").bucketBy(self.buckets, key).sortBy(key)
-         .option("path", path).saveAsTable(name))
+        (df.write.bucketBy(self.buckets, key).sortBy(key)
+         .option("path", unused_path(self.spark, path)).saveAsTable(name))
         return name
 
     def register(self, path: str, columns: str, key: str, suffix: str) -> str:
         name = self._name(suffix)
         self.spark.sql(
             f"CREATE TABLE `{name}` ({columns}) USING parquet CLUSTERED BY ({key}) "
-            f"SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION '{path}'")
+            f"SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION '{finished_copy(self.spark, path)}'")
         return name
 
     def drop(self, name: str) -> None:
@@ -130,7 +119,7 @@ class _Tables:
 def weighted_links(edges: DataFrame) -> DataFrame:
     """Distinct ``(src, dst)`` with ``w = copies / outdeg(src)``; ``outdeg`` counts all edges."""
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
-    degree = edges.groupBy(F.col("src").alias("_src")).agg(F.count(F.lit(1)).alias("outdeg"))
+    degree = pairs.groupBy(F.col("src").alias("_src")).agg(F.sum("copies").alias("outdeg"))
     return pairs.join(degree, F.col("src") == F.col("_src"), "inner").select(
         "src", "dst", (F.col("copies") / F.col("outdeg")).alias("w"))
 
@@ -192,16 +181,16 @@ def pagerank(edges: DataFrame | None, iterations: int = 10, damping: float = 0.8
     spark = (edges if edges is not None else initial).sparkSession
     run_dir = (run_dir or default_run_dir(spark)).rstrip("/")
     n = buckets or default_buckets(spark)
-    tables = _Tables(spark, n)
+    tables = BucketedTables(spark, n)
     try:
-        if is_complete(spark, links_path(run_dir)):
+        if finished_copy(spark, links_path(run_dir)):
             links_table = tables.register(links_path(run_dir), LINK_SCHEMA, "src", "links")
         else:
             links_table = tables.write(weighted_links(edges), links_path(run_dir), "src", "links")
         done = last_complete_round(spark, run_dir, iterations)
         if done is None or done < start_round:
             if initial is None:
-                initial = rank_nodes(edges, include_targets).select("id", F.lit(1.0).alias("rank"))
+                initial = rank_nodes(spark.table(links_table), include_targets).select("id", F.lit(1.0).alias("rank"))
             prev_table = tables.write(initial.select("id", "rank"), snapshot_path(run_dir, start_round),
                                       "id", f"r{start_round}")
             done = start_round
@@ -222,8 +211,8 @@ def pagerank(edges: DataFrame | None, iterations: int = 10, damping: float = 0.8
             prev_table = curr_table
             rounds = k
             if tolerance is not None:
-                change = relative_change(read_ranks(spark, snapshot_path(run_dir, k - 1)),
-                                         read_ranks(spark, snapshot_path(run_dir, k))).first()
+                so_far = RankRun(spark, run_dir, k)
+                change = relative_change(so_far.ranks(k - 1), so_far.ranks(k)).first()
                 if change["max_change"] is None or change["max_change"] < tolerance:
                     break
         return RankRun(spark, run_dir, rounds)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import tokens
 from linkloom.operators.ordering import top_per_group
+from linkloom.session import checkpoint_root
 
 COMPOSITE_FEATURES = ("score", "pageview", "editcount", "descriptionsize")
 DEFAULT_WEIGHTS = {"score": 0.25, "pageview": 0.25, "editcount": 0.25, "descriptionsize": 0.25}
@@ -59,43 +60,54 @@ def term_statistics(index: DataFrame, docs: DataFrame) -> DataFrame:
     return with_n.select("term", "df", "cf", idf.alias("idf"))
 
 
+def query_term_sets(queries: DataFrame) -> DataFrame:
+    """``query_id, terms``: the distinct tokens of each query, sorted and joined by spaces; none: no row."""
+    terms = F.array_join(F.array_sort(F.array_distinct(tokens("query_text"))), " ")
+    return queries.select("query_id", terms.alias("terms")).where("terms <> ''")
+
+
 def query_terms(queries: DataFrame) -> DataFrame:
     """``query_id, term``: distinct tokens of each query text."""
     return queries.select("query_id", F.explode(F.array_distinct(tokens("query_text"))).alias("term"))
 
 
-def keyword_search(queries: DataFrame, docs: DataFrame, composite: DataFrame, k: int = 10,
+def keyword_search(queries: DataFrame, docs: DataFrame, index: DataFrame, composite: DataFrame, k: int = 10,
                    k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
     """``query_id, pos, page_id, score``: the ``k`` best pages per query.
 
-    ``score = bm25 * (1 + composite)``; ties go to the smaller page id. Pages
-    matching no query term and queries without terms give no rows.
+    ``index`` is the stored :func:`term_index` of ``docs``. ``score = bm25 *
+    (1 + composite)``; ties go to the smaller page id. Pages matching no query
+    term and queries without terms give no rows. Queries with the same terms
+    are scored once. The weighted query terms are written before they meet the
+    index, so that Spark can split the rows of a common term.
     """
-    index = term_index(docs)
+    checkpoint_root(queries.sparkSession)
     stats = term_statistics(index, docs)
     lengths = index.groupBy("page_id").agg(F.sum("tf").alias("_len"))
     avg = lengths.agg(F.avg("_len").alias("_avglen"))
     doc_len = _with_scalars(lengths, avg)
-    qt = query_terms(queries)
-    hits = (qt.join(stats.select("term", "idf"), "term", "inner")
-            .join(index, "term", "inner")
+    asked = query_term_sets(queries)
+    weighted = (asked.select("terms").distinct()
+                .select("terms", F.explode(F.split("terms", " ")).alias("term"))
+                .join(stats.select("term", "idf"), "term", "inner").checkpoint())
+    hits = (weighted.join(index, "term", "inner")
             .join(doc_len, "page_id", "inner"))
     tf = F.col("tf").cast("double")
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("_len") / F.col("_avglen"))
     part = F.col("idf") * tf * F.lit(k1 + 1.0) / (tf + norm)
-    bm25 = hits.groupBy("query_id", "page_id").agg(F.sum(part).alias("bm25"))
+    bm25 = hits.groupBy("terms", "page_id").agg(F.sum(part).alias("bm25"))
     scored = bm25.join(composite, "page_id", "inner").select(
-        "query_id", "page_id", (F.col("bm25") * (F.lit(1.0) + F.col("composite"))).alias("score"))
-    top = top_per_group(scored, ["query_id"], [F.col("score").desc(), F.col("page_id").asc()], k)
-    return top.select("query_id", F.col("pos").cast("int").alias("pos"), "page_id", "score")
+        "terms", "page_id", (F.col("bm25") * (F.lit(1.0) + F.col("composite"))).alias("score"))
+    top = top_per_group(scored, ["terms"], [F.col("score").desc(), F.col("page_id").asc()], k)
+    return asked.join(top, "terms").select("query_id", F.col("pos").cast("int").alias("pos"), "page_id", "score")
 
 
-def queries_without_results(queries: DataFrame, docs: DataFrame) -> DataFrame:
+def queries_without_results(queries: DataFrame, index: DataFrame) -> DataFrame:
     """``query_id, query_text, reason``: ``no_terms`` or ``no_match`` for unanswerable queries."""
     terms = F.array_distinct(tokens("query_text"))
     no_terms = queries.where(F.size(terms) == 0).select(
         "query_id", "query_text", F.lit("no_terms").alias("reason"))
-    known = term_index(docs).select("term").distinct()
+    known = index.select("term").distinct()
     answered = query_terms(queries).join(known, "term", "left_semi").select("query_id").distinct()
     with_terms = queries.where(F.size(terms) > 0)
     no_match = with_terms.join(answered, "query_id", "left_anti").select(

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.functions import wikilinks
 from linkloom.operators import features, search
 from linkloom.operators.ordering import mean_ranks
+from linkloom.plans import ranking
 from linkloom.plans.inputs import WikiRun
+from linkloom.session import checkpoint_root
 from linkloom.sources.viewlog import malformed_view_lines as _malformed_view_lines
 
 DEFAULT_INDEX = "wiki"
@@ -73,6 +78,49 @@ def search_index_bulk_export(spark: SparkSession, data_dir: str, index: str = DE
     return features.bulk_actions(WikiRun(spark, data_dir).search_docs, index)
 
 
+def write_search_index(run: WikiRun, out: str, index: str = DEFAULT_INDEX) -> None:
+    """The whole run from raw tables to a search index, written below the new folder ``out``.
+
+    ``ranking`` (articles by rank), ``documents``, ``actions`` (bulk actions
+    keyed by page id), ``rejects``, ``quarantine`` (malformed pages, links and
+    view lines with their reasons) and ``stage-counts``. After a stop, a new
+    run carries on from the last rank snapshot and the stored relations.
+    """
+    spark, data_dir = run.spark, run.data_dir
+    docs, rejects = run.documents()
+    parts = {
+        "ranking": lambda: ranking.article_ranking(spark, data_dir),
+        "documents": lambda: docs,
+        "actions": lambda: features.bulk_actions(spark.read.parquet(f"{out}/documents"), index),
+        "rejects": lambda: rejects,
+        "quarantine/pages": lambda: ranking.page_quarantine(spark, data_dir),
+        "quarantine/links": lambda: ranking.malformed_link_rows(spark, data_dir),
+        "quarantine/view-lines": lambda: malformed_view_lines(spark, data_dir),
+        "stage-counts": lambda: ranking.stage_row_counts(spark, data_dir),
+    }
+    for name, rows in parts.items():
+        rows().write.parquet(f"{out}/{name}")
+
+
+def dump_to_search_index(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
+    """Bulk actions of a whole run, whose other results lie beside them in the checkpoint folder."""
+    out = f"{checkpoint_root(spark)}/linkloom-search-index/{uuid.uuid4().hex}"
+    write_search_index(WikiRun(spark, data_dir), out, index)
+    return spark.read.parquet(f"{out}/actions")
+
+
+def anchor_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words by which pages link to each article, with the number of pages that use them."""
+    run = WikiRun(spark, data_dir)
+    linking = run.pages.join(run.articles.select("page_id"), "page_id", "left_semi")
+    links = linking.select(F.col("page_id").alias("_from"), F.explode(wikilinks.page_links("wikitext")).alias("_link"))
+    named = links.select("_from", wikilinks.link_title("_link").alias("_to"),
+                         wikilinks.link_anchor("_link").alias("anchor")).where("anchor <> ''")
+    found = named.join(run.titles, F.col("_to") == F.col("_title")).select(
+        "_from", F.col("_title_id").alias("page_id"), "anchor").distinct()
+    return found.groupBy("page_id", "anchor").agg(F.count(F.lit(1)).alias("pages"))
+
+
 def composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity blend of rank, views, edits and description size per document."""
     return search.composite_scores(WikiRun(spark, data_dir).search_docs)
@@ -80,26 +128,27 @@ def composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term frequency per page over title and description."""
-    return search.term_index(WikiRun(spark, data_dir).search_docs)
+    return WikiRun(spark, data_dir).stored_terms
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency, collection frequency and idf per term."""
-    docs = WikiRun(spark, data_dir).stored_docs
-    return search.term_statistics(search.term_index(docs), docs)
+    run = WikiRun(spark, data_dir)
+    return search.term_statistics(run.stored_terms, run.stored_docs)
 
 
 def keyword_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` pages per logged query by BM25 times popularity."""
     run = WikiRun(spark, data_dir)
     docs = run.stored_docs
-    return search.keyword_search(run.table("search_queries"), docs, search.composite_scores(docs), k=k)
+    return search.keyword_search(run.table("search_queries"), docs, run.stored_terms,
+                                 search.composite_scores(docs), k=k)
 
 
 def search_queries_without_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged queries the index cannot answer (no terms, or no document holds a term)."""
     run = WikiRun(spark, data_dir)
-    return search.queries_without_results(run.table("search_queries"), run.stored_docs)
+    return search.queries_without_results(run.table("search_queries"), run.stored_terms)
 
 
 def rank_view_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

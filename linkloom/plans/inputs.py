@@ -14,25 +14,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators import cleaning, features, linkgraph
+from linkloom.operators import cleaning, features, linkgraph, redirects, search
 from linkloom.operators.pagerank import RankRun, default_buckets, pagerank
 from linkloom.session import checkpoint_root
 from linkloom.sources import dump, siteinfo, sqldump
-from linkloom.sources.tables import read_table, table_path
+from linkloom.sources.tables import finished_copy, hadoop_path, read_table, table_path, unused_path
 
 RANK_INPUTS = ("dump_pages", "pagelinks", "redirect_sql", "siteinfo")
+DOCUMENT_INPUTS = (*RANK_INPUTS, "view_log", "revisions")
 # Part of the name of every stored relation; raise it when parsing, cleaning or ranking gives other results.
 PLAN_VERSION = 2
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
     """Hash of the path, size and modification time of every file of the input tables, and of the plan version."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = [str(PLAN_VERSION)]
     for name in names:
-        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = p.getFileSystem(conf)
+        fs, p = hadoop_path(spark, table_path(data_dir, name))
         files = fs.listFiles(p, True)
         while files.hasNext():
             f = files.next()
@@ -56,10 +54,9 @@ class WikiRun:
         """``rows()`` from the shared checkpoint folder, written there first if these inputs are new."""
         key = input_fingerprint(self.spark, self.data_dir, inputs)
         path = f"{checkpoint_root(self.spark)}/linkloom-stored/{name}-{key}"
-        done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-        if not done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
-            rows().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        if not finished_copy(self.spark, path):
+            rows().write.parquet(unused_path(self.spark, path))
+        return self.spark.read.parquet(finished_copy(self.spark, path))
 
     # Parsed inputs.
     @cached_property
@@ -105,6 +102,19 @@ class WikiRun:
     def edges(self) -> DataFrame:
         return self.edges_for(True)
 
+    @cached_property
+    def redirect_targets(self) -> DataFrame:
+        """Where each redirect page leads in the end."""
+        return self.stored("redirect-targets", ("dump_pages", "redirect_sql"),
+                           lambda: redirects.redirect_targets(self.pages_ns0, self.redirects, self.titles))
+
+    @property
+    def followed_edges(self) -> DataFrame:
+        """Edges ``src, dst, redirected`` where links to a redirect page go on to its article."""
+        titles = self.stored("followed-titles", ("dump_pages", "redirect_sql"),
+                             lambda: redirects.followed_titles(self.titles, self.redirect_targets))
+        return linkgraph.resolve_links(self.links, titles)
+
     @property
     def adjacency(self) -> DataFrame:
         return linkgraph.build_adjacency(self.edges)
@@ -115,10 +125,11 @@ class WikiRun:
         return (f"{checkpoint_root(self.spark)}/linkloom-rank-runs/"
                 f"{key}-{variant}-d{self.damping}-b{buckets}")
 
-    def rank_run(self, include_targets: bool = False, tolerance: float | None = None) -> RankRun:
+    def rank_run(self, include_targets: bool = False, tolerance: float | None = None,
+                 follow_redirects: bool = False) -> RankRun:
         """Ten rounds (or until ``tolerance``) with snapshots; resumes a run already on disk."""
-        variant = "all" if include_targets else "src"
-        return pagerank(self.edges, self.iterations, self.damping, run_dir=self.run_dir(variant),
+        variant = ("all" if include_targets else "src") + ("-followed" if follow_redirects else "")
+        return pagerank(self.followed_edges if follow_redirects else self.edges, self.iterations, self.damping, run_dir=self.run_dir(variant),
                         include_targets=include_targets, tolerance=tolerance)
 
     @cached_property
@@ -130,6 +141,11 @@ class WikiRun:
     def descriptions(self) -> DataFrame:
         return features.descriptions(self.pages)
 
+    @cached_property
+    def described(self) -> DataFrame:
+        """One description per page. Stored, so that counts and ranks meet its ids and titles without the text."""
+        return self.stored("descriptions", ("dump_pages",), lambda: features.one_per_page(self.descriptions))
+
     @property
     def view_totals(self) -> DataFrame:
         return features.pageview_totals(self.table("view_log"))
@@ -140,7 +156,7 @@ class WikiRun:
 
     def features(self, fill: bool = True, revisions: DataFrame | None = None) -> DataFrame:
         edits = self.edit_counts if revisions is None else features.edit_counts(revisions)
-        return features.join_features(self.descriptions, self.view_totals, edits, fill=fill)
+        return features.join_features(self.described, self.view_totals, edits, fill=fill)
 
     def documents(self, fill: bool = True, revisions: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         return features.join_scores(self.features(fill, revisions), self.ranks)
@@ -152,8 +168,12 @@ class WikiRun:
     @cached_property
     def stored_docs(self) -> DataFrame:
         """Search documents written once to the checkpoint folder, for jobs that read them several times."""
-        checkpoint_root(self.spark)
-        return self.search_docs.checkpoint(eager=True)
+        return self.stored("documents", DOCUMENT_INPUTS, lambda: self.search_docs)
+
+    @cached_property
+    def stored_terms(self) -> DataFrame:
+        """The term index of the search documents, written once for all search jobs."""
+        return self.stored("terms", DOCUMENT_INPUTS, lambda: search.term_index(self.stored_docs))
 
 
 def ranked_titles(ranks: DataFrame, articles: DataFrame) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from linkloom.functions.wikilinks import page_categories
 from linkloom.operators import cleaning, linkgraph, pagerank as pr
 from linkloom.operators.activity import number_top
-from linkloom.operators.ordering import number_rows
+from linkloom.operators.clicks import click_levels
+from linkloom.operators.ordering import number_rows, top_per_group
 from linkloom.plans.inputs import WikiRun, ranked_titles
 from linkloom.sources import dump
 
@@ -140,6 +142,49 @@ def pagerank_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.ranks().select("id", "rank", F.lit(run.rounds).cast("int").alias("rounds"))
 
 
+def redirect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each redirect page finally leads: an article, a missing page or a loop."""
+    return WikiRun(spark, data_dir).redirect_targets.select("page_id", "title", "article_id", "hops", "status")
+
+
+def redirect_resolved_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-id edges where a link to a redirect page counts for the article behind it."""
+    return WikiRun(spark, data_dir).followed_edges
+
+
+def redirect_rank_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of every link source with and without following redirects."""
+    run = WikiRun(spark, data_dir)
+    followed = run.rank_run(follow_redirects=True).ranks().select("id", F.col("rank").alias("rank_followed"))
+    literal = run.ranks.select("id", F.col("rank").alias("rank_literal"))
+    titles = run.articles.groupBy(F.col("page_id").alias("id")).agg(F.max("title").alias("title"))
+    return followed.join(literal, "id", "left").join(titles, "id", "left").select(
+        "id", "title", "rank_literal", "rank_followed")
+
+
+def click_depth(spark: SparkSession, data_dir: str, start: int | None = None) -> DataFrame:
+    """Fewest clicks from ``start`` (by default the page with most in-links) to every article."""
+    run = WikiRun(spark, data_dir)
+    if start is None:
+        most = run.edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "dst").first()
+        start = most["dst"] if most else None
+    pages = run.articles.select("page_id").distinct()
+    if start is None:
+        return pages.select("page_id", F.lit(None).cast("int").alias("clicks"))
+    levels = click_levels(run.followed_edges, start)
+    return pages.join(levels, F.col("page_id") == F.col("id"), "left").select("page_id", "clicks")
+
+
+def category_top_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` highest-ranked articles of every category; ranks equal to nine decimals go by page id."""
+    run = WikiRun(spark, data_dir)
+    members = run.pages.select("page_id", F.explode(page_categories("wikitext")).alias("category")).distinct()
+    named = ranked_titles(run.ranks, run.articles)
+    ranked = members.join(named, F.col("page_id") == F.col("id"))
+    top = top_per_group(ranked, ["category"], [F.round("rank", 9).desc(), F.col("page_id").asc()], k)
+    return top.select("category", F.col("pos").cast("int").alias("pos"), "page_id", "title", "rank")
+
+
 def rank_change_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per round: largest relative rank change, rank total and node count."""
     run = WikiRun(spark, data_dir).rank_run()

@@ -1,7 +1,9 @@
-"""Access to the input tables of a run, stored as one Parquet file or folder per table."""
+"""Tables of a run: its inputs, one Parquet file or folder each, and folders that jobs write once."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,14 +16,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work.
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that file system names it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write was committed (their ``_SUCCESS`` marker exists)."""
+    fs, p = hadoop_path(spark, f"{pattern}/_SUCCESS")
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(p) or [])
+
+
+def finished_copy(spark: SparkSession, path: str) -> str | None:
+    """``path``, or a later attempt at it, if one of them was written to the end."""
+    found = finished_folders(spark, path) or finished_folders(spark, f"{path}-retry-*")
+    return found[0] if found else None
+
+
+def unused_path(spark: SparkSession, path: str) -> str:
+    """``path``, or a new name beside it where a stopped job left a part of its output.
 
-    Large inputs already arrive in many splits and pass through unchanged; an
-    input stored as a few large row groups (a handful of tasks) is
-    redistributed round-robin so parsing does not run on one core.
+    Nothing is ever deleted: :func:`finished_copy` finds the attempt that was completed.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    fs, p = hadoop_path(spark, path)
+    return f"{path}-retry-{uuid.uuid4().hex}" if fs.exists(p) else path

@@ -20,16 +20,15 @@ def tsv_line(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def write_tsv(df: DataFrame, path: str, columns: list[str] | None = None,
-              mode: str = "overwrite", partitions: int | None = None) -> None:
-    """Write rows as tab-separated text part files.
+              partitions: int | None = None) -> None:
+    """Write rows as tab-separated text part files to a new folder (an existing one is left alone: it fails).
 
-    ``mode="overwrite"`` replaces the output folder; ``"errorifexists"`` fails
-    when it exists. ``partitions`` optionally sets the number of part files.
+    ``partitions`` optionally sets the number of part files.
     """
     out = tsv_line(df, columns or df.columns)
     if partitions:
         out = out.repartition(partitions)
-    out.write.mode(mode).text(path)
+    out.write.text(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -46,10 +45,9 @@ def keyed_json_line(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
                                  F.to_json(F.struct(*[F.col(c) for c in fields]))).alias("value"))
 
 
-def write_keyed_json(df: DataFrame, path: str, key: str, fields: list[str],
-                     mode: str = "overwrite") -> None:
-    """Write ``key<TAB>{json}`` text part files."""
-    keyed_json_line(df, key, fields).write.mode(mode).text(path)
+def write_keyed_json(df: DataFrame, path: str, key: str, fields: list[str]) -> None:
+    """Write ``key<TAB>{json}`` text part files to a new folder."""
+    keyed_json_line(df, key, fields).write.text(path)
 
 
 def read_keyed_json(spark: SparkSession, path: str, key: str, schema: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Each job reads a table folder as a file stream (new files are new arrivals)
 and keeps its progress in a checkpoint folder, so a stopped job carries on
 with the files it has not read. What a batch adds is written once, under the
-batch's number: a replayed batch replaces its own folder, and earlier folders
-are never rewritten. Results are sums over the batch folders.
+batch's number; a batch replayed after a stop is written only if its folder is
+incomplete. Results are sums over the batch folders.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkloom.sources.tables import finished_copy, finished_folders, unused_path
 from linkloom.sources.viewlog import counted_view_lines
 
 
@@ -36,10 +37,14 @@ def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
 
 
 def append_batches(stream: DataFrame, paths: StreamPaths, parts: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
-    """Process everything available now: each named part of a batch goes to ``output/<name>/batch=<id>``."""
+    """Process everything available now: each named part of a batch goes to ``output/<name>/batch-<id>``."""
+    spark = stream.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
         for name, part in parts.items():
-            part(batch).write.mode("overwrite").parquet(f"{paths.output}/{name}/batch={batch_id}")
+            folder = f"{paths.output}/{name}/batch-{batch_id}"
+            if not finished_copy(spark, folder):
+                part(batch).write.parquet(unused_path(spark, folder))
 
     stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write).trigger(
         availableNow=True).start().awaitTermination()
@@ -47,11 +52,8 @@ def append_batches(stream: DataFrame, paths: StreamPaths, parts: dict[str, Calla
 
 def read_batches(spark: SparkSession, paths: StreamPaths, name: str, schema: str) -> DataFrame:
     """All batches of one part; no rows if nothing has arrived yet."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{paths.output}/{name}")
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{paths.output}/{name}")
+    batches = finished_folders(spark, f"{paths.output}/{name}/batch-*")
+    return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
 
 
 def streaming_view_totals(spark: SparkSession, lines: DataFrame, paths: StreamPaths) -> DataFrame:

@@ -80,6 +80,12 @@ def test_features_join_small_case(spark):
     assert sorted(tuple(r) for r in rejects2.collect()) == [(1, "missing_feature"), (7, "no_page")]
 
 
+def test_one_description_per_page(spark):
+    descs = spark.createDataFrame([(1, "A", "x"), (1, "B", "a"), (1, "B", "b"), (2, None, "y")],
+                                  "page_id bigint, title string, description string")
+    assert sorted(tuple(r) for r in features.one_per_page(descs).collect()) == [(1, "B", "b"), (2, None, "y")]
+
+
 def test_malformed_view_lines_partition_the_log(spark):
     d = data_dir("odd")
     bad = reports.view_file_loads  # the audit must run on the odd table too
