@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.titles import namespace_prefix
+from linkloom.session import checkpoint_root
 
 
 def extract_articles(pages: DataFrame, namespace: int = 0) -> DataFrame:
@@ -77,16 +78,18 @@ def drop_redirect_pairs(links: DataFrame, redirects: DataFrame,
 
     Titles compare exactly as stored. With ``matched_titles_only``, only links
     to titles where some link matched a redirect pair are emitted, and links
-    with null ``from_id`` or empty titles are left out first.
+    with null ``from_id`` or empty titles are left out first. The matched titles
+    are written before the join, so that Spark can split a hub title's links.
     """
     pairs = redirects.select(F.col("from_id").alias("_rd_from"), F.col("to_title").alias("_rd_title"))
     same_pair = (F.col("from_id") == F.col("_rd_from")) & (F.col("to_title") == F.col("_rd_title"))
     if not matched_titles_only:
         return links.join(pairs, same_pair, "left_anti")
+    checkpoint_root(links.sparkSession)
     usable = links.where(F.col("from_id").isNotNull() & F.col("to_title").isNotNull()
                          & (F.col("to_title") != ""))
     matched_titles = (usable.join(pairs, same_pair, "left_semi")
-                      .select(F.col("to_title").alias("_matched")).distinct())
+                      .select(F.col("to_title").alias("_matched")).distinct().checkpoint())
     kept = usable.join(pairs, same_pair, "left_anti")
     return kept.join(matched_titles, F.col("to_title") == F.col("_matched"), "left_semi")
 
