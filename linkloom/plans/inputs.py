@@ -143,8 +143,12 @@ class WikiRun:
 
     @cached_property
     def described(self) -> DataFrame:
-        """One description per page. Stored, so that counts and ranks meet its ids and titles without the text."""
-        return self.stored("descriptions", ("dump_pages",), lambda: features.one_per_page(self.descriptions))
+        """One description per page. Stored, so that counts and ranks meet its ids and titles without the text.
+
+        Pages are gathered by id before the conversion, which spreads that work and moves the text once.
+        """
+        return self.stored("descriptions", ("dump_pages",), lambda: features.one_per_page(
+            features.descriptions(self.pages.repartition("page_id"))))
 
     @property
     def view_totals(self) -> DataFrame:
