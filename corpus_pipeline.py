@@ -16,18 +16,36 @@ from linkloom.session import checkpoint_root
 from linkloom.sources.tables import read_table
 
 
+def _besides_text(docs: DataFrame) -> tuple[str, ...]:
+    return tuple(c for c in docs.columns if c != "text")
+
+
+def _as_documents(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from an operator's result that carries them."""
+    return found.select(*(F.col("text" if c == "text" else f"others.`{c}`").alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the threshold."""
-    scores = toxicity.toxicity_scores(docs, read_table(spark, sf_dir, "labels"))
-    rejected = scores.where(F.col("score") >= toxicity.THRESHOLD).select(F.col("id").alias("doc_id"))
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents whose toxicity score stays below the threshold; each row is judged by its own text."""
+    scores = toxicity.toxicity_scores(
+        docs, read_table(spark, sf_dir, "labels"), keep_text=True, others=_besides_text(docs))
+    return _as_documents(scores.where(F.col("score") < toxicity.THRESHOLD), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_copies(docs)
-    copies = groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near copies.
+
+    Null ids come last. Of rows with one id, those with different texts are
+    documents of their own and repeated ones count once.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content")).alias("key")
+    groups = simhash.near_copies(docs.select(key, "text"), id_col="key")
+    counted = groups.groupBy(F.col("id").alias("key"), "component_id").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    kept, repeated = F.col("key") == F.col("component_id"), F.col("rows") > 1
+    rows = docs.select(key, F.struct(*docs.columns).alias("doc"))
+    single = rows.join(counted.where(~kept | repeated), "key", "left_anti")
+    once = rows.join(counted.where(kept & repeated), "key", "left_semi").dropDuplicates(["key"])
+    return single.unionByName(once).select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +60,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no benchmark passage occurs."""
-    found = decontaminate.benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = found.where("n_hit > 0").select(F.col("id").alias("doc_id"))
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    found = decontaminate.benchmark_passages(
+        docs, read_table(spark, sf_dir, "benchmark"), keep_text=True, others=_besides_text(docs))
+    return _as_documents(found.where("n_hit = 0"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

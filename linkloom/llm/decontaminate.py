@@ -72,36 +72,37 @@ class WindowTable:
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS,
-                       block_bytes: int = BENCHMARK_BLOCK_BYTES) -> DataFrame:
-    """One row per document: ``id, n_words, n_hit, spans, items``.
+                       block_bytes: int = BENCHMARK_BLOCK_BYTES, keep_text: bool = False,
+                       others: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: ``id, n_words, n_hit, spans, items, text, others``.
 
     ``spans`` are the runs of hit words (first word, word after the last) and
     ``items`` the ids of the items that occur. Items shorter than ``window``
     words count as one window; items and documents without words never match.
     Null texts have no words. Repeated documents each keep their row, repeated
-    item ids are reported once, other columns are ignored.
+    item ids are reported once. ``text`` is null unless ``keep_text``; ``others``
+    holds the columns of that name, in one struct.
     """
     spark = docs.sparkSession
     item_type = benchmark.schema[item_col].dataType
-    schema = T.StructType([
-        T.StructField("id", docs.schema[id_col].dataType), T.StructField("text", T.StringType()),
-        T.StructField("n_words", T.LongType()), T.StructField("spans", _FOUND),
-        T.StructField("items", T.ArrayType(item_type))])
     state = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                         F.lit(0).cast("bigint").alias("n_words"), F.array().cast(_FOUND).alias("spans"),
-                        F.array().cast(T.ArrayType(item_type)).alias("items"))
+                        F.array().cast(T.ArrayType(item_type)).alias("items"),
+                        F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    schema = state.schema
     rows = benchmark.select(item_col, item_text_col).where(F.length(item_text_col) > 0)
     tables = _tables(rows, window, block_bytes)
     table = next(tables)
     while table:
         following = next(tables, None)
-        state = state.mapInArrow(_scan(spark.sparkContext.broadcast(table), following is not None), schema)
+        state = state.mapInArrow(_scan(spark.sparkContext.broadcast(table), keep_text or following is not None), schema)
         if following:  # the documents with what was found so far; one scan runs at a time
             checkpoint_root(spark)
             state = state.checkpoint()
         table = following
     return state.select("id", "n_words", F.aggregate(
-        "spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_hit"), "spans", "items")
+        "spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_hit"),
+        "spans", "items", "text", "others")
 
 
 def _tables(rows: DataFrame, window: int, block_bytes: int) -> Iterator[WindowTable]:
@@ -141,8 +142,8 @@ def _scan(shared, keep_text: bool):
                 batch.column("id"), batch.column("text") if keep_text else pa.nulls(n, batch.schema.field("text").type),
                 pa.array(np.diff(first)),
                 pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                pa.array([list(x) for x in found], batch.schema.field("items").type)],
-                names=["id", "text", "n_words", "spans", "items"])
+                pa.array([list(x) for x in found], batch.schema.field("items").type), batch.column("others")],
+                names=["id", "text", "n_words", "spans", "items", "others"])
     return scan
 
 

@@ -150,10 +150,10 @@ def text_features(column: pa.Array, lexicon: tuple[np.ndarray, np.ndarray]) -> n
         per_text(_SHOUT[data], offsets) / size, per_text(hidden, offsets) / words], axis=1)
 
 
-def with_features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``docs`` with ``text`` replaced by the vector ``features``."""
+def with_features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], keep_text: bool = False) -> DataFrame:
+    """``docs`` with the vector ``features`` of each text, and without ``text`` unless ``keep_text``."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-    others = [f for f in docs.schema.fields if f.name != "text"]
+    others = [f for f in docs.schema.fields if keep_text or f.name != "text"]
     schema = T.StructType([*others, T.StructField("features", T.ArrayType(T.DoubleType()))])
 
     def run(batches):
@@ -167,23 +167,28 @@ def with_features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray]) -> Da
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "toxic", train_rows: int = TRAIN_ROWS) -> DataFrame:
-    """``id, held_out, score`` for every document; the score is the probability of label 1.
+                    label_col: str = "toxic", train_rows: int = TRAIN_ROWS, keep_text: bool = False,
+                    others: tuple[str, ...] = ()) -> DataFrame:
+    """``id, held_out, score, text, others`` for every document; the score is the probability of label 1.
 
     Rows of the held-out fold never take part in training, nor do null labels.
     Null and empty texts are scored by their (zero) features. With fewer than
     two kinds of label to learn from, every score is the mean label, or 0.
+    ``text`` is null unless ``keep_text``; ``others`` holds the columns of that
+    name, in one struct.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
+                       F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    text = (F.col("text") if keep_text else F.lit(None).cast("string")).alias("text")
     known = labels.where(F.col(label_col).isNotNull() & (fold_of(F.col(id_col), FOLDS) != HELD_FOLD)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
     # The sample's size is bounded by train_rows, which makes the broadcast safe.
-    sample = rows.join(F.broadcast(sampled(known, "id", train_rows)), "id").checkpoint()
+    sample = rows.select("id", "text").join(F.broadcast(sampled(known, "id", train_rows)), "id").checkpoint()
     held = fold_of(F.col("id"), FOLDS) == HELD_FOLD
     kinds = sample.agg(F.avg("toxic"), F.countDistinct("toxic")).first()
     if kinds[1] < 2:
-        return rows.select("id", held.alias("held_out"), F.lit(float(kinds[0] or 0.0)).alias("score"))
+        return rows.select("id", held.alias("held_out"), F.lit(float(kinds[0] or 0.0)).alias("score"), text, "others")
 
     lexicon = learn_lexicon(sample.select("text", "toxic"))
     table = with_features(sample, lexicon).withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4))).coalesce(
@@ -192,10 +197,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                           minInstancesPerNode=5).fit(table.where("part > 0"))
     raw = lambda df: trees.transform(df).withColumn("raw", vector_to_array("probability")[1])
     curve = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(raw(table.where("part = 0")).select("raw", "toxic"))
-    scored = curve.transform(raw(with_features(rows, lexicon)).select("id", "raw"))
+    scored = curve.transform(raw(with_features(rows, lexicon, keep_text)).select("id", "raw", text, "others"))
     # The curve is flat in places; the trees' own score keeps texts there in order.
     score = 0.9 * F.col("prediction") + 0.1 * F.col("raw")
-    return scored.select("id", held.alias("held_out"), F.least(F.lit(1.0), F.greatest(F.lit(0.0), score)).alias("score"))
+    return scored.select("id", held.alias("held_out"), F.least(F.lit(1.0), F.greatest(F.lit(0.0), score)).alias("score"),
+                         "text", "others")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
