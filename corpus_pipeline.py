@@ -35,17 +35,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Null ids come last. Of rows with one id, those with different texts are
-    documents of their own and repeated ones count once.
+    Rows are told apart by id alone: those that share the smallest id all stay,
+    and so do rows without an id.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content")).alias("key")
-    groups = simhash.near_copies(docs.select(key, "text"), id_col="key")
-    counted = groups.groupBy(F.col("id").alias("key"), "component_id").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
-    kept, repeated = F.col("key") == F.col("component_id"), F.col("rows") > 1
-    rows = docs.select(key, F.struct(*docs.columns).alias("doc"))
-    single = rows.join(counted.where(~kept | repeated), "key", "left_anti")
-    once = rows.join(counted.where(kept & repeated), "key", "left_semi").dropDuplicates(["key"])
-    return single.unionByName(once).select("doc.*")
+    groups = simhash.near_copies(docs)
+    copies = groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("doc_id"))
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
