@@ -35,12 +35,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Rows are told apart by id alone: those that share the smallest id all stay,
-    and so do rows without an id.
+    Null ids come last. Of rows with one id, those with different texts are
+    documents of their own and repeated ones count once.
     """
-    groups = simhash.near_copies(docs)
-    copies = groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    content = F.xxhash64("text").alias("content")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", content).alias("key")
+    groups = simhash.near_copies(docs.select(key, "text"), id_col="key")
+    counted = groups.groupBy("id", (F.col("id") == F.col("component_id")).alias("first")).agg(
+        F.count(F.lit(1)).alias("rows")).where("NOT first OR rows > 1").select(
+        F.col("id.doc_id").alias("_id"), F.col("id.content").alias("_content"), "first").checkpoint()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), content)
+    same = (F.col("content") == F.col("_content")) & F.col("id").eqNullSafe(F.col("_id"))
+    single = rows.join(counted, same, "left_anti")
+    repeated = counted.where("first")
+    if not repeated.isEmpty():  # else the texts need not be read and moved once more
+        single = single.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["id", "content"]))
+    return single.select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,14 +48,22 @@ def test_each_row_is_judged_by_its_own_text(spark, folder):
     assert sorted((tuple(r) for r in kept.where("others >= 0").collect()), key=lambda r: r[6]) == want
 
 
-def test_smallest_id_stays_of_each_group_of_near_copies(spark, folder):
+def test_one_row_stays_of_each_group_of_near_copies(spark, folder):
     rng = random.Random(10)
     a, b = prose(rng, 300), prose(rng, 300)
-    docs = [(7, a), (5, a), (5, a), (4, b), (None, a), (9, None), (8, ""), (6, "one two")]
+    docs = [(7, a), (5, a), (5, a), (5, b), (None, a), (None, b), (9, None), (8, ""), (8, ""), (6, "one two")]
     table = spark.createDataFrame(rows(docs), COLUMNS)
     kept = corpus_pipeline.keep_one_of_near_copies(spark, table, folder)
     assert kept.columns == table.columns
-    assert sorted(r["others"] for r in kept.collect()) == [1, 2, 3, 4, 6, 7]
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([(5, a), (5, b), (8, ""), (6, "one two")])
+
+
+def test_an_id_on_two_texts_loses_neither(spark, folder):
+    rng = random.Random(12)
+    a, b, c = (prose(rng, 300) for _ in range(3))
+    table = spark.createDataFrame(rows([(7, a), (5, a), (5, b), (3, b), (None, c), (None, c)]), COLUMNS)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, table, folder).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == sorted([(a, 5), (b, 3), (c, None)])
 
 
 def test_repeated_passages_go_and_documents_stay(spark, folder):
