@@ -15,6 +15,8 @@ from linkloom.llm import decontaminate, mixture, runindex, simhash, toxicity
 from linkloom.session import checkpoint_root
 from linkloom.sources.tables import read_table
 
+PASSAGE_WORDS = 51  # the shortest passage that may not repeat
+
 
 def _besides_text(docs: DataFrame) -> tuple[str, ...]:
     return tuple(c for c in docs.columns if c != "text")
@@ -54,9 +56,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the long passages that occur more than once."""
+    """All documents, without the passages of over 50 words that occur more than once."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    cut = runindex.cut_repeats(docs, others=others)
+    cut = runindex.cut_repeats(docs, others=others, words=PASSAGE_WORDS)
     size = F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(F.col("others.n_chars"))
     values = {"doc_id": F.col("id"), "text": F.col("kept"),
               "n_chars": size.cast(docs.schema["n_chars"].dataType)}

@@ -18,6 +18,9 @@ therefore compared only under a common anchor:
 An anchor with more than ``GROUP_ROWS`` different spans, as the edge of a very
 common passage has, would be one large group. Its windows are compared one by
 one through a distributed count instead, so no task holds the group.
+
+Passages can also be measured in words. Each word then enters the index as a
+code of ``CODE_BYTES`` bytes, so that a number of words is a number of bytes.
 """
 
 from __future__ import annotations
@@ -39,9 +42,12 @@ LENGTH = 400
 GRAM = 32
 GROUP_ROWS = 2048
 BATCH_ROWS = 4096
+CODE_BYTES = 4
 _PLACE_BITS = 31  # Arrow texts are shorter than 2 GB
 _ABSENT = 256
 
+_BLANK = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
+
 CONTENT = ["anchor", "content", "before", "windows"]
 _CONTENT_FIELDS = "anchor bigint, content bigint, before int, windows int"
 
@@ -132,6 +138,38 @@ def repeated_windows(group: np.ndarray, before: np.ndarray, spans: list[bytes],
     return [np.flatnonzero(marked[last[i]:, i]) for i in range(rows)]
 
 
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word between blanks, for texts that lie one after another in ``data``."""
+    inside = np.concatenate([[False], ~_BLANK[data], [False]])
+    border = np.zeros(len(data) + 1, bool)
+    border[offsets] = True
+    return np.flatnonzero(inside[1:] & (border | ~inside[:-1])), np.flatnonzero(inside[:-1] & (border | ~inside[1:]))
+
+
+def word_codes(docs: DataFrame) -> DataFrame:
+    """``doc, text`` with the codes of the text's words, one after another, as its text."""
+    schema = T.StructType([docs.schema["doc"], T.StructField("text", T.BinaryType())])
+
+    def run(batches):
+        for batch in blocks(batches):
+            data, offsets = utf8(batch.column("text"))
+            starts, ends = word_places(data, offsets)
+            hashes = _anchor_order(SpanHasher(data).spans(starts, ends)) >> np.uint64(64 - 8 * CODE_BYTES)
+            codes = hashes.astype(f"<u{CODE_BYTES}").tobytes()
+            at = (np.searchsorted(starts, offsets) * CODE_BYTES).tolist()
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(
+                [codes[a:b] for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())], names=schema.names)
+
+    return docs.select("doc", "text").mapInArrow(run, schema)
+
+
+def _word_ranges(text: bytes, ranges: list[dict], words: int) -> list[dict]:
+    """Stretches of a text's codes as stretches of its bytes, without those that hold fewer than ``words`` whole codes."""
+    starts, ends = word_places(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    whole = [(-(-r["first"] // CODE_BYTES), r["end"] // CODE_BYTES) for r in ranges]
+    return [{"first": int(starts[a]), "end": int(ends[b - 1])} for a, b in whole if b - a >= words]
+
+
 def _ranges(places: np.ndarray) -> list[dict]:
     """Consecutive places as ``first, last``."""
     if not len(places):
@@ -235,7 +273,7 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
-                keep_text: bool = True, others: tuple[str, ...] = ()) -> DataFrame:
+                keep_text: bool = True, others: tuple[str, ...] = (), words: int | None = None) -> DataFrame:
     """``id, n_bytes, n_removed, n_spans, kept_sha256, kept, others``, one row per document.
 
     Every byte covered by a ``length``-byte string that also starts somewhere
@@ -245,6 +283,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     bytes. Null texts read as empty and shorter ones are kept whole. Repeated
     rows repeat each other, null ids are ids like any other. ``others`` holds
     the columns of that name, in one struct.
+
+    With ``words``, passages of so many words between blanks are removed in
+    place of ``length`` bytes; which blanks stand between them does not matter.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                         F.struct(F.lit(0).alias("_"), *others).alias("others")).withColumn(
@@ -259,6 +300,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for batch in blocks(batches):
             out = []
             for text, ranges in zip(texts(batch.column("text")), batch.column("ranges").to_pylist(), strict=True):
+                if words and ranges:
+                    ranges = _word_ranges(text, ranges, words)
                 parts, at, removed, n = [], 0, 0, 0
                 end = -1
                 for r in sorted(ranges or (), key=lambda r: r["first"]):
@@ -279,7 +322,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)), batch.column("others")],
                 names=schema.names)
 
-    return keyed.join(repeated_bytes(keyed, length), "doc", "left").select("id", "text", "ranges", "others").mapInArrow(cut, schema)
+    found = repeated_bytes(word_codes(keyed), words * CODE_BYTES) if words else repeated_bytes(keyed, length)
+    return keyed.join(found, "doc", "left").select("id", "text", "ranges", "others").mapInArrow(cut, schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -118,6 +119,20 @@ def test_repeated_passages_equal_brute_force(spark, docs, monkeypatch, group_row
     assert all(r["others"]["ranges"] == 1 for r in got)
 
 
+@pytest.mark.parametrize("group_rows", [2048, 2])
+def test_repeated_words_equal_brute_force(spark, docs, monkeypatch, group_rows):
+    monkeypatch.setattr(runindex, "GROUP_ROWS", group_rows)
+    words = [[(m.start(), m.end(), m[0]) for m in re.finditer(r"[^ \t\n\v\f\r]+", t or "")] for _, t in docs]
+    seen = Counter(tuple(x[2] for x in w[k:k + 12]) for w in words for k in range(len(w) - 11))
+    want = []
+    for (i, text), w in zip(docs, words, strict=True):
+        gone = {c for k in range(len(w) - 11) if seen[tuple(x[2] for x in w[k:k + 12])] > 1
+                for c in range(w[k][0], w[k + 11][1])}
+        want.append((str(i), "".join(c for k, c in enumerate(text or "") if k not in gone)))
+    got = runindex.cut_repeats(table(spark, docs), words=12).collect()
+    assert sorted((str(r["id"]), r["kept"]) for r in got) == sorted(want)
+
+
 def test_benchmark_passages_equal_brute_force(spark, docs):
     texts = dict(docs)
     items = [(1, " ".join(texts[200].split()[30:60]).upper()), (2, texts[5]), (3, "One!"), (4, None), (5, "..."),

@@ -76,6 +76,15 @@ def test_repeated_passages_go_and_documents_stay(spark, folder):
     assert [cut[k]["n_chars"] for k in range(3)] == [6, 7, len(docs[2][1])]
 
 
+def test_passages_of_over_fifty_words_go_however_short_the_words(spark, folder):
+    rng = random.Random(13)
+    long, short = ([rng.choice("bcdfg") + rng.choice("aeiou") for _ in range(n)] for n in (51, 50))
+    docs = [(1, "one " + " ".join(long) + " end"), (2, "two " + " ".join(long) + " stop"),
+            (3, "three " + " ".join(short) + " end"), (4, "four " + " ".join(short) + " stop")]
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows(docs), COLUMNS), folder)
+    assert {r["doc_id"]: r["text"] for r in cut.collect()} == {1: "one  end", 2: "two  stop", 3: docs[2][1], 4: docs[3][1]}
+
+
 def test_contaminated_rows_go(spark, folder):
     exam = spark.read.parquet(f"{folder}/benchmark.parquet").where("item_id = 'q1'").first()["text"]
     part = " ".join(exam.split()[5:15]).upper()
