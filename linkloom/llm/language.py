@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkloom.llm.textblocks import blocks
-from linkloom.llm.toxicity import fold_of, sampled
+from linkloom.llm.toxicity import fold_of
 from linkloom.sources.tables import read_table
 
 TRAIN_ROWS = 20_000
@@ -140,20 +140,41 @@ def learn_languages(rows: DataFrame, model_file: str) -> LanguageModel:
     return LanguageModel(languages, {tokenizer.id_to_piece(p): i for p, i in row.items()}, n / n.sum(axis=0))
 
 
+def sampled_by_language(rows: DataFrame, id_col: str, lang_col: str, most: int) -> DataFrame:
+    """About ``most`` of ``rows`` by a hash of the id, shared out so that small languages keep all their rows.
+
+    What a language does not need of its equal share goes to the larger ones.
+    """
+    sizes = sorted((r["count"], r[lang_col]) for r in rows.groupBy(lang_col).count().collect())
+    if sum(n for n, _ in sizes) <= most:
+        return rows
+    left, limits = float(most), []
+    for k, (n, lang) in enumerate(sizes):
+        share = min(n, left / (len(sizes) - k))
+        left -= share
+        limits.append((lang, int((1 << 40) * share / n)))
+    # One row per language, which makes the broadcast safe.
+    limits = rows.sparkSession.createDataFrame(limits, "_lang string, _limit bigint")
+    return rows.join(F.broadcast(limits), F.col(lang_col) == F.col("_lang")).where(
+        F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) < F.col("_limit")).select(rows.columns)
+
+
 def detect_languages(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
                      lang_col: str = "lang", train_rows: int = TRAIN_ROWS) -> DataFrame:
     """``id, held_out, lang_pred, score`` for every document.
 
     The model learns from at most about ``train_rows`` documents with a known
-    language, picked by a hash of the id, none from the held-out fold. ``score``
-    is the probability of the prediction among the languages learned. A null
-    text or one without a letter is ``und`` with score 0, and so is every text
+    language, picked by a hash of the id, none from the held-out fold. Each
+    language has an equal share of them, or all its documents if they are fewer,
+    so a rare one is learned however many documents there are. ``score`` is the
+    probability of the prediction among the languages learned. A null text or
+    one without a letter is ``und`` with score 0, and so is every text
     if there was nothing to learn from.
     """
     text = F.col(text_col).cast("string").alias("text")
     known = docs.where(F.col(lang_col).isNotNull() & (fold_of(F.col(id_col), FOLDS) != HELD_FOLD))
-    model = learn_languages(sampled(known, id_col, train_rows).select(F.col(lang_col).alias("lang"), text),
-                            model_file or vocabulary_file())
+    known = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text)
+    model = learn_languages(sampled_by_language(known, "id", "lang", train_rows), model_file or vocabulary_file())
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.pieces, model.p[:-2]))
     schema = T.StructType([
         T.StructField("id", docs.schema[id_col].dataType), T.StructField("held_out", T.BooleanType()),

@@ -147,6 +147,18 @@ def test_languages_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in nothing} == {"und"}
 
 
+def test_a_rare_language_is_learned_from_a_small_sample(spark):
+    # Made-up languages: each has its own few words.
+    words = {"aa": "house tree water", "bb": "maison arbre rivière", "cc": "zwölf straße mädchen"}
+    langs = ["cc" if k % 150 == 0 else "aa" if k % 2 else "bb" for k in range(3000)]
+    docs = spark.createDataFrame([(k, words[x], x) for k, x in enumerate(langs)], "doc_id bigint, text string, lang string")
+    got = {r["id"]: r["lang_pred"] for r in language.detect_languages(docs, train_rows=60).collect()}
+    assert [got[k] for k in range(3000)] == langs
+    kept = language.sampled_by_language(docs, "doc_id", "lang", 300).groupBy("lang").count().collect()
+    kept = {r["lang"]: r["count"] for r in kept}
+    assert kept["cc"] == 20 and all(100 < kept[x] < 180 for x in ("aa", "bb"))
+
+
 def test_toxicity_on_held_out_texts(spark):
     docs = read_table(spark, data_dir("sf0.1"), "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir("sf0.1"), "labels")
