@@ -33,7 +33,9 @@ from linkloom.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-COMMON = 64  # unlinked sets under one subset from which on it is too common to look up
+# Unlinked sets under one subset from which on it is too common to look up. Comparing two sketches takes well
+# under a microsecond and finding a set's subsets with a shingle left out over a millisecond.
+COMMON = 4096
 HELD = 1024  # sets that one task compares with all others under a subset
 PIVOT_SETS = 512  # sets that one task compares with one set
 BROADCAST_IDS = 500_000  # 8 bytes each
@@ -278,18 +280,22 @@ def _whole_sets(docs: DataFrame, text_col: str, shingle: int, nodes: DataFrame)
         sketched, "node bigint, n bigint, sketch binary, hashes binary").checkpoint()
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The ``a, b`` among ``pairs`` whose sets are similar, compared shingle by shingle.
+def _beside(pairs: DataFrame) -> DataFrame:
+    """``a, part, role, node``: each ``a`` (role 0) with its ``b`` (role 1), about ``PIVOT_SETS`` of them in a part.
 
-    The sets to compare with one ``a`` come to it in parts of about
-    ``PIVOT_SETS``, so a set with many candidates takes many tasks.
+    A set with many candidates thus takes many tasks.
     """
     parts = F.ceil(F.count(F.lit(1)) / PIVOT_SETS)
     sizes = pairs.groupBy(F.col("a").alias("_a")).agg(parts.alias("_parts"))
     dealt = pairs.join(sizes, F.col("a") == F.col("_a")).select(
         "a", "b", F.pmod(F.xxhash64("b"), "_parts").alias("part")).checkpoint()
-    members = dealt.select("a", "part", F.col("b").alias("node"), F.lit(1).alias("role")).unionByName(
-        dealt.select("a", "part", F.col("a").alias("node"), F.lit(0).alias("role")).distinct())
+    return dealt.select("a", "part", F.lit(1).alias("role"), F.col("b").alias("node")).unionByName(
+        dealt.select("a", "part", F.lit(0).alias("role"), F.col("a").alias("node")).distinct())
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The ``a, b`` among ``pairs`` whose sets are similar, compared shingle by shingle."""
+    members = _beside(pairs)
     rows = sets.select("node", "hashes").join(_few(members, members.count()), "node").select(
         "a", "part", "role", "node", "hashes")
 
@@ -406,7 +412,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = _shared(_text_keys(docs, text_col, shingle, bands)).checkpoint()
     sets = _whole_sets(docs, text_col, shingle, shared.select("node").distinct().checkpoint())
     first = shared.where("NOT short AND node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    links = similar_pairs(first.distinct().checkpoint(), sets, percent)
+    sketched = _beside(first.distinct().checkpoint()).join(sets.select("node", "n", "sketch"), "node").select(
+        F.col("a").alias("key"), "part", "role", "node", F.col("node").alias("component"), "n", "sketch")
+    links = similar_pairs(_candidates(sketched, percent).checkpoint(), sets, percent)
     links, crowded = _compare_unlinked(shared.where("NOT short"), links, sets, percent, common)
     again = shared.where("short").select("node").unionByName(crowded).distinct().checkpoint()
     if not again.isEmpty():
