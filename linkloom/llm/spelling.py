@@ -1,13 +1,13 @@
 """Spelling variants of words: near words one letter apart, found in a trie of letter counts.
 
-Letters fall into groups, and a word is filed by how many letters it has of each
-group, one trie level after the other. One inserted letter adds one to one
-count, a deleted one takes one away, a replaced one does both or neither. So a
-search goes down all levels with one surplus and one deficit to spend, and the
-words at the leaves that it reaches are compared letter by letter.
-
-The first levels are the keys by which Spark deals the words to tasks; a word
-visits the keys that its budget can reach, with what is left of it.
+A word is filed by how often it has each letter, a few letters per trie level.
+One inserted letter adds one to one count, a deleted one takes one away, a
+replaced one does both or neither. So a search goes down all levels with one
+surplus and one deficit to spend, and the words at the leaves that it reaches are
+compared letter by letter.
+
+The counts of the first level are the keys by which Spark deals the words to
+tasks; a word visits the keys that its budget can reach, with what is left of it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from itertools import permutations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +28,15 @@ MIN_LETTERS = 7
 MIN_COUNT = 2
 TIMES_MORE = 10
 DROP_ONE_IN = 31
-GROUPS = 16
-KEY_GROUPS = 4
+# The most common letters of European languages count alone, the others share the counts after them.
+LETTERS = "enitasorhdlucgm"
+LEVELS = (4, 8, 8)  # counts per trie level
 FLUSH_WORDS = 200_000
 
+_COUNT_BITS = 7  # a larger count runs over into the next, which changes no sum and brings no word apart
+_UNITS = [[1 << _COUNT_BITS * k for k in range(size)] for size in LEVELS]
+_PLACES = [(level, unit) for level, units in enumerate(_UNITS) for unit in units]
+
 
 def dropped_letter(run: bytes, seed: int) -> str:
     """``run``, in one of ``DROP_ONE_IN`` cases without one letter; the case depends on ``seed`` and the run."""
@@ -74,12 +78,29 @@ def word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def letter_counts(word: str) -> tuple[int, ...]:
-    """Letters of ``word`` per group; letters whose code points are equal modulo ``GROUPS`` share one."""
-    counts = [0] * GROUPS
+def letter_counts(word: str) -> list[int]:
+    """Letters of ``word`` per level, all counts of a level in one number."""
+    out = [0] * len(LEVELS)
     for c in word:
-        counts[ord(c) % GROUPS] += 1
-    return tuple(counts)
+        k = LETTERS.find(c)
+        level, unit = _PLACES[k if k >= 0 else len(LETTERS) + ord(c) % (len(_PLACES) - len(LETTERS))]
+        out[level] += unit
+    return out
+
+
+def _changes(units: list[int], surplus: int, deficit: int) -> list[tuple[int, int, int]]:
+    """Changes to one level's counts that the budget allows, and what each leaves of it."""
+    out = [(0, surplus, deficit)]
+    if surplus:
+        out += [(u, 0, deficit) for u in units]
+    if deficit:
+        out += [(-u, surplus, 0) for u in units]
+    if surplus and deficit:
+        out += [(u - v, 0, 0) for u in units for v in units if u != v]
+    return out
+
+
+_CHANGES = [{(more, less): _changes(units, more, less) for more in (0, 1) for less in (0, 1)} for units in _UNITS]
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -93,67 +114,45 @@ def one_edit_apart(a: str, b: str) -> bool:
 
 
 class CountTrie:
-    """Words below their letter counts of the groups after ``KEY_GROUPS``, one level per group."""
+    """Words below their letter counts of all levels but the first."""
 
     def __init__(self):
         self.root: dict = {}
 
-    def add(self, counts: tuple[int, ...], word: str, n: int) -> None:
+    def add(self, counts: list[int], word: str, n: int) -> None:
         node = self.root
-        for c in counts[KEY_GROUPS:-1]:
+        for c in counts[1:-1]:
             node = node.setdefault(c, {})
         node.setdefault(counts[-1], []).append((word, n))
 
-    def near(self, counts: tuple[int, ...], word: str, surplus: int, deficit: int) -> list[tuple[str, int]]:
+    def near(self, counts: list[int], word: str, surplus: int, deficit: int) -> list[tuple[str, int]]:
         """Words one edit away whose counts exceed and fall short of ``counts`` by no more than the budget."""
         found = []
-        open_ = [(self.root, KEY_GROUPS, surplus, deficit)]
+        half = (len(word) - 1) // 2
+        head, tail = word[:half], word[len(word) - half:]  # one edit leaves one of them as it is
+        open_ = [(self.root, 1, surplus, deficit)]
         while open_:
             node, level, more, less = open_.pop()
-            if level == GROUPS:
-                found += [x for x in node if one_edit_apart(word, x[0])]
+            if level == len(LEVELS):
+                found += [x for x in node if (x[0].startswith(head) or x[0].endswith(tail)) and one_edit_apart(word, x[0])]
                 continue
             c = counts[level]
-            if c in node:
-                open_.append((node[c], level + 1, more, less))
-            if more and c + 1 in node:
-                open_.append((node[c + 1], level + 1, 0, less))
-            if less and c - 1 in node:
-                open_.append((node[c - 1], level + 1, more, 0))
+            open_ += [(node[c + by], level + 1, a, b) for by, a, b in _CHANGES[level][more, less] if c + by in node]
         return found
 
 
-def _reachable_keys() -> list[tuple[list[int], int, int]]:
-    """Changes of the first counts that a search may spend, each pair of opposite ones once, with what is left."""
-    def unit(k: int, by: int) -> list[int]:
-        return [by * (i == k) for i in range(KEY_GROUPS)]
-
-    out = [(unit(k, 1), 0, 1) for k in range(KEY_GROUPS)]
-    return out + [([x + y for x, y in zip(unit(a, 1), unit(b, -1), strict=True)], 0, 0)
-                  for a, b in permutations(range(KEY_GROUPS), 2) if a < b]
-
-
 def near_words(words: DataFrame) -> DataFrame:
     """``a, a_n, b, b_n`` for each two of ``words`` (``word, n``, each word once) that are one edit apart."""
-    def key_of(counts) -> int:
-        key = 0
-        for c in counts:
-            key = key << 12 | min(c, 4095)  # longer words than that are compared where they meet
-        return key
-
-    moves = _reachable_keys()
+    # Of two opposite changes one is enough: either word may visit the other.
+    visits = [x for x in _CHANGES[0][1, 1] if x[0] > 0]
 
     def dealt(batches):
         for batch in batches:
-            word, n = (batch.column(i).to_pylist() for i in range(2))
             rows = []
-            for w, c in zip(word, n, strict=True):
-                counts = letter_counts(w)[:KEY_GROUPS]
-                rows.append((key_of(counts), 0, 1, 1, w, c))
-                for change, more, less in moves:
-                    to = [x + y for x, y in zip(counts, change, strict=True)]
-                    if min(to) >= 0:
-                        rows.append((key_of(to), 1, more, less, w, c))
+            for word, n in zip(*(batch.column(i).to_pylist() for i in range(2)), strict=True):
+                key = letter_counts(word)[0]
+                rows.append((key, 0, 1, 1, word, n))
+                rows += [(key + by, 1, more, less, word, n) for by, more, less in visits]
             columns = list(zip(*rows, strict=True)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[i], t) for i, t in enumerate([pa.int64(), *[pa.int32()] * 3, pa.string(), pa.int64()])],
