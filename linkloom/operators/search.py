@@ -20,6 +20,8 @@ COMPOSITE_FEATURES = ("score", "pageview", "editcount", "descriptionsize")
 DEFAULT_WEIGHTS = {"score": 0.25, "pageview": 0.25, "editcount": 0.25, "descriptionsize": 0.25}
 BM25_K1 = 1.2
 BM25_B = 0.75
+BLOCK_PAGES = 128
+POPULARITY_LEVELS = 32
 
 
 def _with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
@@ -71,32 +73,60 @@ def query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", F.explode(F.array_distinct(tokens("query_text"))).alias("term"))
 
 
-def keyword_search(queries: DataFrame, docs: DataFrame, index: DataFrame, composite: DataFrame, k: int = 10,
-                   k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
+def posting_blocks(docs: DataFrame, index: DataFrame, composite: DataFrame, k1: float = BM25_K1,
+                   b: float = BM25_B) -> DataFrame:
+    """``term, block, top, postings``: the index with everything a score needs, in blocks of similarly popular pages.
+
+    ``postings`` lists ``page_id, part, composite`` of the term's pages in the block,
+    where ``part`` is the term's BM25 share; ``top`` is the highest ``part * (1 +
+    composite)`` among them. A page has one block for all terms.
+    """
+    checkpoint_root(docs.sparkSession)
+    lengths = index.groupBy("page_id").agg(F.sum("tf").alias("_len"))
+    scored = _with_scalars(lengths, lengths.agg(F.avg("_len").alias("_avglen"))).join(composite, "page_id")
+    scored = scored.withColumn("_level", F.floor(F.col("composite") * POPULARITY_LEVELS)).checkpoint()
+    levels = scored.groupBy("_level").agg(F.ceil(F.count(F.lit(1)) / BLOCK_PAGES).alias("_parts"))  # a few rows
+    pages = scored.join(F.broadcast(levels), "_level").select(
+        "page_id", "composite", (F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("_len") / F.col("_avglen"))).alias("_norm"),
+        F.concat_ws("-", "_level", F.pmod(F.xxhash64("page_id"), "_parts")).alias("block"))
+    tf = F.col("tf").cast("double")
+    weighed = index.join(pages, "page_id").join(term_statistics(index, docs).select("term", "idf"), "term").select(
+        "term", "block", "page_id", "composite", (F.col("idf") * tf * F.lit(k1 + 1.0) / (tf + F.col("_norm"))).alias("part"))
+    return weighed.groupBy("term", "block").agg(
+        F.max(F.col("part") * (F.lit(1.0) + F.col("composite"))).alias("top"),
+        F.collect_list(F.struct("page_id", "part", "composite")).alias("postings"))
+
+
+def needed_blocks(terms: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """The ``terms, block`` that may hold one of the ``k`` best pages of a query (``terms, term``).
+
+    A block's best page scores at least its highest ``top`` and at most the sum of
+    its tops over the query's terms. So ``k`` blocks promise ``k`` pages of some
+    score, and blocks whose sum is below that are left out.
+    """
+    bounds = terms.join(blocks.select("term", "block", "top"), "term").groupBy("terms", "block").agg(
+        F.max("top").alias("least"), F.sum("top").alias("most")).checkpoint()
+    surest = top_per_group(bounds, ["terms"], [F.col("least").desc()], k)
+    floors = surest.where(F.col("pos") == k).select(F.col("terms").alias("_terms"), F.col("least").alias("_floor"))
+    kept = bounds.join(floors, F.col("terms") == F.col("_terms"), "left")
+    slack = 1 + 1e-9  # sums in another order differ in their last digits
+    return kept.where(F.col("_floor").isNull() | (F.col("most") * slack >= F.col("_floor"))).select("terms", "block")
+
+
+def keyword_search(queries: DataFrame, blocks: DataFrame, k: int = 10) -> DataFrame:
     """``query_id, pos, page_id, score``: the ``k`` best pages per query.
 
-    ``index`` is the stored :func:`term_index` of ``docs``. ``score = bm25 *
-    (1 + composite)``; ties go to the smaller page id. Pages matching no query
-    term and queries without terms give no rows. Queries with the same terms
-    are scored once. The weighted query terms are written before they meet the
-    index, so that Spark can split the rows of a common term.
+    ``blocks`` are the stored :func:`posting_blocks`. ``score = bm25 * (1 +
+    composite)``; ties go to the smaller page id. Pages matching no query term and
+    queries without terms give no rows. Queries with the same terms are scored
+    once, and only postings in :func:`needed_blocks` are opened.
     """
     checkpoint_root(queries.sparkSession)
-    stats = term_statistics(index, docs)
-    lengths = index.groupBy("page_id").agg(F.sum("tf").alias("_len"))
-    avg = lengths.agg(F.avg("_len").alias("_avglen"))
-    doc_len = _with_scalars(lengths, avg)
     asked = query_term_sets(queries)
-    weighted = (asked.select("terms").distinct()
-                .select("terms", F.explode(F.split("terms", " ")).alias("term"))
-                .join(stats.select("term", "idf"), "term", "inner").checkpoint())
-    hits = (weighted.join(index, "term", "inner")
-            .join(doc_len, "page_id", "inner"))
-    tf = F.col("tf").cast("double")
-    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("_len") / F.col("_avglen"))
-    part = F.col("idf") * tf * F.lit(k1 + 1.0) / (tf + norm)
-    bm25 = hits.groupBy("terms", "page_id").agg(F.sum(part).alias("bm25"))
-    scored = bm25.join(composite, "page_id", "inner").select(
+    terms = asked.select("terms").distinct().select("terms", F.explode(F.split("terms", " ")).alias("term")).checkpoint()
+    needed = needed_blocks(terms, blocks, k).join(terms, "terms").checkpoint()
+    hits = needed.join(blocks, ["term", "block"]).select("terms", F.inline("postings"))
+    scored = hits.groupBy("terms", "page_id").agg(F.sum("part").alias("bm25"), F.first("composite").alias("composite")).select(
         "terms", "page_id", (F.col("bm25") * (F.lit(1.0) + F.col("composite"))).alias("score"))
     top = top_per_group(scored, ["terms"], [F.col("score").desc(), F.col("page_id").asc()], k)
     return asked.join(top, "terms").select("query_id", F.col("pos").cast("int").alias("pos"), "page_id", "score")

@@ -140,9 +140,7 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` pages per logged query by BM25 times popularity."""
     run = WikiRun(spark, data_dir)
-    docs = run.stored_docs
-    return search.keyword_search(run.table("search_queries"), docs, run.stored_terms,
-                                 search.composite_scores(docs), k=k)
+    return search.keyword_search(run.table("search_queries"), run.stored_blocks, k=k)
 
 
 def search_queries_without_results(spark: SparkSession, data_dir: str) -> DataFrame:

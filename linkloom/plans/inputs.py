@@ -179,6 +179,12 @@ class WikiRun:
         """The term index of the search documents, written once for all search jobs."""
         return self.stored("terms", DOCUMENT_INPUTS, lambda: search.term_index(self.stored_docs))
 
+    @cached_property
+    def stored_blocks(self) -> DataFrame:
+        """The scored postings in blocks, written once for all searches."""
+        return self.stored("blocks", DOCUMENT_INPUTS, lambda: search.posting_blocks(
+            self.stored_docs, self.stored_terms, search.composite_scores(self.stored_docs)))
+
 
 def ranked_titles(ranks: DataFrame, articles: DataFrame) -> DataFrame:
     """``title, id, rank``: ranks with the largest article title of the same id."""

@@ -226,7 +226,12 @@ def ranks_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end named ranking, highest first, numbered ``pos``."""
     run = WikiRun(spark, data_dir)
-    named = ranked_titles(run.ranks, run.articles)
+    return named_ranking(run.ranks, run.articles)
+
+
+def named_ranking(ranks: DataFrame, articles: DataFrame) -> DataFrame:
+    """``pos, title, id, rank``: the ranked articles in order."""
+    named = ranked_titles(ranks, articles)
     return number_rows(named, [F.col("rank").desc(), F.col("id").asc()]).select("pos", "title", "id", "rank")
 
 

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from linkloom.operators import features
+from linkloom.operators import features, search
 from linkloom.plans import documents, ranking, run
 from linkloom.sources.textfiles import adjacency_line, read_adjacency, read_keyed_json, read_tsv, write_keyed_json
 from tests import brute
@@ -79,6 +80,26 @@ def test_keyword_search(spark, case):
     assert Counter(map(tuple, documents.search_queries_without_results(spark, d).collect())) == unanswered
 
 
+def test_blocks_that_cannot_reach_the_top_stay_closed(spark):
+    """Made-up pages: a common word on all of them, a rare one on some, and popularity that sets few apart."""
+    rows = [(p, w, 1 + (p * n) % 3) for p in range(6000) for w, n in [("common", 7), ("rare", 5)] if w == "common" or p % 40 == 0]
+    index = spark.createDataFrame(rows, "term string, page_id bigint, tf bigint")
+    docs = index.select("page_id").distinct()
+    composite = docs.selectExpr("page_id", "IF(page_id % 100 = 3, 0.9D, page_id % 10 / 100D) AS composite")
+    blocks = search.posting_blocks(docs, index, composite).checkpoint()
+    queries = spark.createDataFrame([(1, "common"), (2, "rare common"), (3, "Common, COMMON"), (4, "none")], "query_id int, query_text string")
+    terms = spark.createDataFrame([("common", "common"), ("common rare", "common"), ("common rare", "rare")], "terms string, term string")
+    opened = search.needed_blocks(terms, blocks, 10).join(terms, "terms").join(blocks, ["term", "block"])
+    read = {r["terms"]: r["n"] for r in opened.groupBy("terms").agg(F.sum(F.size("postings")).alias("n")).collect()}
+    assert read["common"] < 600 and read["common rare"] < 6150
+    every = blocks.select("term", F.inline("postings"))
+    for query, words in [(1, ["common"]), (2, ["common", "rare"]), (3, ["common"])]:
+        scores = every.where(F.col("term").isin(words)).groupBy("page_id").agg(
+            (F.sum("part") * (1 + F.first("composite"))).alias("score")).orderBy(F.desc("score"), "page_id").limit(10).collect()
+        got = search.keyword_search(queries, blocks).where(F.col("query_id") == query).orderBy("pos").collect()
+        assert [r["page_id"] for r in got] == [r["page_id"] for r in scores]
+
+
 def test_whole_run_writes_every_part(spark, case, tmp_path):
     d, docs, _ = case
     out = str(tmp_path / "index")
