@@ -253,6 +253,12 @@ def rank_contributions(adjacency: DataFrame) -> DataFrame:
         (F.col("rank") / F.size("links")).alias("share"))
 
 
+def first_contributions(edges: DataFrame) -> DataFrame:
+    """Shares ``src, dst, share`` of the first round, where every source has rank 1: one row per edge."""
+    degree = edges.groupBy(F.col("src").alias("_src")).agg(F.count(F.lit(1)).alias("_links"))
+    return edges.join(degree, F.col("src") == F.col("_src")).select("src", "dst", (F.lit(1.0) / F.col("_links")).alias("share"))
+
+
 def rank_step(adjacency: DataFrame, damping: float = 0.85) -> DataFrame:
     """One round on an ``id, rank, links`` snapshot, carrying the link lists forward."""
     received = rank_contributions(adjacency).groupBy(F.col("dst").alias("_dst")).agg(

@@ -21,6 +21,7 @@ DEFAULT_WEIGHTS = {"score": 0.25, "pageview": 0.25, "editcount": 0.25, "descript
 BM25_K1 = 1.2
 BM25_B = 0.75
 BLOCK_PAGES = 128
+BLOCK_TOPS = 10
 POPULARITY_LEVELS = 32
 
 
@@ -75,11 +76,11 @@ def query_terms(queries: DataFrame) -> DataFrame:
 
 def posting_blocks(docs: DataFrame, index: DataFrame, composite: DataFrame, k1: float = BM25_K1,
                    b: float = BM25_B) -> DataFrame:
-    """``term, block, top, postings``: the index with everything a score needs, in blocks of similarly popular pages.
+    """``term, block, tops, postings``: the index with everything a score needs, in blocks of similarly popular pages.
 
     ``postings`` lists ``page_id, part, composite`` of the term's pages in the block,
-    where ``part`` is the term's BM25 share; ``top`` is the highest ``part * (1 +
-    composite)`` among them. A page has one block for all terms.
+    where ``part`` is the term's BM25 share; ``tops`` are the ``BLOCK_TOPS`` highest
+    ``part * (1 + composite)`` among them. A page has one block for all terms.
     """
     checkpoint_root(docs.sparkSession)
     lengths = index.groupBy("page_id").agg(F.sum("tf").alias("_len"))
@@ -92,25 +93,27 @@ def posting_blocks(docs: DataFrame, index: DataFrame, composite: DataFrame, k1:
     tf = F.col("tf").cast("double")
     weighed = index.join(pages, "page_id").join(term_statistics(index, docs).select("term", "idf"), "term").select(
         "term", "block", "page_id", "composite", (F.col("idf") * tf * F.lit(k1 + 1.0) / (tf + F.col("_norm"))).alias("part"))
+    alone = F.collect_list(F.col("part") * (F.lit(1.0) + F.col("composite")))
     return weighed.groupBy("term", "block").agg(
-        F.max(F.col("part") * (F.lit(1.0) + F.col("composite"))).alias("top"),
+        F.slice(F.sort_array(alone, asc=False), 1, BLOCK_TOPS).alias("tops"),
         F.collect_list(F.struct("page_id", "part", "composite")).alias("postings"))
 
 
 def needed_blocks(terms: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
     """The ``terms, block`` that may hold one of the ``k`` best pages of a query (``terms, term``).
 
-    A block's best page scores at least its highest ``top`` and at most the sum of
-    its tops over the query's terms. So ``k`` blocks promise ``k`` pages of some
-    score, and blocks whose sum is below that are left out.
+    A page scores at least what one term alone gives it, so a query's tenth best page
+    scores no less than the tenth best page of any of its terms. A page scores at
+    most the sum of its block's tops over the terms; blocks below that stay closed.
     """
-    bounds = terms.join(blocks.select("term", "block", "top"), "term").groupBy("terms", "block").agg(
-        F.max("top").alias("least"), F.sum("top").alias("most")).checkpoint()
-    surest = top_per_group(bounds, ["terms"], [F.col("least").desc()], k)
-    floors = surest.where(F.col("pos") == k).select(F.col("terms").alias("_terms"), F.col("least").alias("_floor"))
-    kept = bounds.join(floors, F.col("terms") == F.col("_terms"), "left")
+    tops = blocks.select("term", "block", "tops")
+    single = terms.select("term").distinct().join(tops, "term").select("term", F.explode("tops").alias("_floor"))
+    floors = terms.join(top_per_group(single, ["term"], [F.col("_floor").desc()], k).where(F.col("pos") == k), "term")
+    floors = floors.groupBy(F.col("terms").alias("_terms")).agg(F.max("_floor").alias("_floor"))
+    most = terms.join(tops, "term").groupBy("terms", "block").agg(F.sum(F.get("tops", F.lit(0))).alias("most"))
     slack = 1 + 1e-9  # sums in another order differ in their last digits
-    return kept.where(F.col("_floor").isNull() | (F.col("most") * slack >= F.col("_floor"))).select("terms", "block")
+    return most.join(floors, F.col("terms") == F.col("_terms"), "left").where(
+        F.col("_floor").isNull() | (F.col("most") * slack >= F.col("_floor"))).select("terms", "block")
 
 
 def keyword_search(queries: DataFrame, blocks: DataFrame, k: int = 10) -> DataFrame:

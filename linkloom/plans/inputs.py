@@ -8,33 +8,36 @@ definitions. Only the rank rounds materialise data (their snapshots).
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators import cleaning, features, linkgraph, redirects, search
-from linkloom.operators.pagerank import RankRun, default_buckets, pagerank
+from linkloom.operators.counting import RowCounts
+from linkloom.operators.pagerank import RankRun, default_buckets, links_path, pagerank
 from linkloom.session import checkpoint_root
 from linkloom.sources import dump, siteinfo, sqldump
 from linkloom.sources.tables import finished_copy, hadoop_path, read_table, table_path, unused_path
 
 RANK_INPUTS = ("dump_pages", "pagelinks", "redirect_sql", "siteinfo")
 DOCUMENT_INPUTS = (*RANK_INPUTS, "view_log", "revisions")
-# Part of the name of every stored relation; raise it when parsing, cleaning or ranking gives other results.
-PLAN_VERSION = 2
+# Part of the name of every stored relation; raise it when a stored relation gets other columns or rows.
+PLAN_VERSION = 3
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
-    """Hash of the path, size and modification time of every file of the input tables, and of the plan version."""
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the path, size and modification time of every file below ``paths``, and of the plan version."""
     parts = [str(PLAN_VERSION)]
-    for name in names:
-        fs, p = hadoop_path(spark, table_path(data_dir, name))
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            f = files.next()
-            parts.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    for path in paths:
+        fs, pattern = hadoop_path(spark, path)
+        for found in fs.globStatus(pattern) or []:
+            files = fs.listFiles(found.getPath(), True)
+            while files.hasNext():
+                f = files.next()
+                parts.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:20]
 
 
@@ -47,12 +50,18 @@ class WikiRun:
         self.damping = damping
         self.iterations = iterations
 
+    def path(self, name: str) -> str:
+        return table_path(self.data_dir, name)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def fingerprint(self, names: tuple[str, ...]) -> str:
+        return input_fingerprint(self.spark, [self.path(name) for name in names])
+
     def stored(self, name: str, inputs: tuple[str, ...], rows: Callable[[], DataFrame]) -> DataFrame:
         """``rows()`` from the shared checkpoint folder, written there first if these inputs are new."""
-        key = input_fingerprint(self.spark, self.data_dir, inputs)
+        key = self.fingerprint(inputs)
         path = f"{checkpoint_root(self.spark)}/linkloom-stored/{name}-{key}"
         if not finished_copy(self.spark, path):
             rows().write.parquet(unused_path(self.spark, path))
@@ -61,8 +70,13 @@ class WikiRun:
     # Parsed inputs.
     @cached_property
     def pages(self) -> DataFrame:
-        """The page dump, parsed once for all jobs."""
-        return self.stored("pages", ("dump_pages",), lambda: dump.page_records(self.table("dump_pages")))
+        """The page dump, parsed once for all jobs.
+
+        Records are dealt out first: parsing, and later the conversion to plain text, takes far longer than moving
+        them, and a dump may come as one block that a single task reads.
+        """
+        return self.stored("pages", ("dump_pages",), lambda: dump.page_records(
+            self.table("dump_pages").repartition("rec_id")))
 
     @property
     def namespaces(self) -> DataFrame:
@@ -120,7 +134,7 @@ class WikiRun:
         return linkgraph.build_adjacency(self.edges)
 
     def run_dir(self, variant: str) -> str:
-        key = input_fingerprint(self.spark, self.data_dir, RANK_INPUTS)
+        key = self.fingerprint(RANK_INPUTS)
         buckets = default_buckets(self.spark)
         return (f"{checkpoint_root(self.spark)}/linkloom-rank-runs/"
                 f"{key}-{variant}-d{self.damping}-b{buckets}")
@@ -129,8 +143,45 @@ class WikiRun:
                  follow_redirects: bool = False) -> RankRun:
         """Ten rounds (or until ``tolerance``) with snapshots; resumes a run already on disk."""
         variant = ("all" if include_targets else "src") + ("-followed" if follow_redirects else "")
-        return pagerank(self.followed_edges if follow_redirects else self.edges, self.iterations, self.damping, run_dir=self.run_dir(variant),
-                        include_targets=include_targets, tolerance=tolerance)
+        run_dir = self.run_dir(variant)
+
+        def run(edges: DataFrame) -> RankRun:
+            return pagerank(edges, self.iterations, self.damping, run_dir=run_dir, include_targets=include_targets,
+                            tolerance=tolerance)
+
+        if follow_redirects:
+            return run(self.followed_edges)
+        if finished_copy(self.spark, links_path(run_dir)):
+            return run(self.edges)
+        with RowCounts(self.spark, f"link-counts-{uuid.uuid4().hex}") as counts:
+            result = run(self._link_stages(counts.watch)["edges"])
+            self._keep_link_counts(counts.rows())
+        return result
+
+    def _link_stages(self, watch: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+        """The links after each cleaning step, every one passed through ``watch`` before the next step takes it."""
+        out = {"links_raw": watch("links_raw", self.table("pagelinks"))}
+        out["links_ns0"] = watch("links_ns0", cleaning.article_links(out["links_raw"], self.namespaces))
+        out["links_no_redirects"] = watch(
+            "links_no_redirects", cleaning.drop_redirect_sources(out["links_ns0"], self.redirects))
+        out["edges"] = watch("edges", linkgraph.resolve_links(out["links_no_redirects"], self.titles))
+        return out
+
+    def _keep_link_counts(self, counts: dict[str, int] | None) -> DataFrame:
+        def rows() -> DataFrame:
+            if counts is not None:
+                return self.spark.createDataFrame(list(counts.items()), "stage string, rows bigint")
+            stages = self._link_stages(lambda _, relation: relation)
+            parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
+                     for name, df in stages.items()]
+            return reduce(DataFrame.unionByName, parts)
+
+        return self.stored("link-counts", RANK_INPUTS, rows)
+
+    def link_counts(self) -> DataFrame:
+        """``stage, rows`` of the links after each cleaning step, as counted when the rank run first wrote them."""
+        self.rank_run()
+        return self._keep_link_counts(None)
 
     @cached_property
     def ranks(self) -> DataFrame:

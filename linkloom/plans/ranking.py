@@ -117,8 +117,8 @@ def rank_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-round shares sent along each listed link."""
-    return pr.rank_contributions(WikiRun(spark, data_dir).adjacency)
+    """First-round shares sent along each link."""
+    return pr.first_contributions(WikiRun(spark, data_dir).edges)
 
 
 def rank_single_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,18 +247,12 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts before and after each cleaning step of the ranking run."""
     run = WikiRun(spark, data_dir)
     stages = [
-        ("links_raw", run.table("pagelinks")),
-        ("links_ns0", run.links_ns0),
         ("redirects_ns0", run.redirects),
-        ("links_no_redirects", run.links),
         ("pages_ns0", run.pages_ns0),
         ("articles_no_redirects", run.articles),
-        ("edges", run.edges),
         ("ranked_nodes", run.ranks),
     ]
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-             for name, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = run.link_counts()
+    for name, rows in stages:
+        out = out.unionByName(rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows"))
     return out

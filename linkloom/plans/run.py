@@ -21,6 +21,11 @@ Jobs and what they write (output folders must be new):
   in by page id, as Parquet
 * ``index``: the whole run, with ranking, documents, bulk actions, rejects,
   quarantined records and stage counts as Parquet
+* ``documents-from-files``: documents, rejects and quarantined pages as Parquet, from the
+  raw files below ``--data`` (``dump``, ``pagelinks``, ``redirect``, ``siteinfo``,
+  ``views``) and ``revisions.parquet`` beside them
+* ``release``: the article ranking in place of the last one at ``--into``, and how
+  each article moved as Parquet
 * ``search``: the top pages of each logged query as Parquet
 """
 
@@ -33,6 +38,8 @@ from pyspark.sql import SparkSession
 from linkloom.operators import cleaning, features
 from linkloom.plans import documents, ranking
 from linkloom.plans.inputs import WikiRun
+from linkloom.plans.rawfiles import RawFiles, write_search_documents
+from linkloom.plans.releases import release_ranking
 from linkloom.session import build_session
 from linkloom.sources import dump
 from linkloom.sources.textfiles import adjacency_line, write_keyed_json, write_tsv
@@ -84,6 +91,12 @@ def run_job(spark: SparkSession, job: str, data_dir: str, out: str, index: str =
         docs, rejects = run.documents()
         features.write_bulk_file(features.bulk_actions(docs, index), f"{out}/bulk")
         write_tsv(rejects, f"{out}/rejects", ["page_id", "reason"])
+    elif job == "documents-from-files":
+        write_search_documents(spark, RawFiles.in_folder(data_dir), out)
+    elif job == "release":
+        if not into:
+            raise ValueError("the release job needs the place that readers use")
+        release_ranking(ranking.article_ranking(spark, data_dir), into).write.parquet(out)
     elif job == "search":
         documents.keyword_search(spark, data_dir).write.parquet(out)
     else:
@@ -96,7 +109,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--out", required=True, help="output folder, which must not exist yet")
     parser.add_argument("--index", default="wiki", help="search index name for bulk actions")
-    parser.add_argument("--into", help="folder of the existing search documents (merge job)")
+    parser.add_argument("--into", help="folder of the existing search documents (merge) or of the released ranking (release)")
     args = parser.parse_args(argv)
     spark = build_session()
     try:

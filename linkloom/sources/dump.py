@@ -45,6 +45,10 @@ def _integer_text(c: Column) -> Column:
     return _trim_ws(c).rlike(r"^[+-]?[0-9]{1,18}$")
 
 
+def _fits_int(c: Column) -> Column:
+    return _integer_text(c) & try_cast(_trim_ws(c), "int").isNotNull()
+
+
 def parse_page_records(dump: DataFrame) -> DataFrame:
     """Parse every record that holds a ``<page>`` element.
 
@@ -68,7 +72,7 @@ def parse_page_records(dump: DataFrame) -> DataFrame:
         .when(p["id"].isNull(), F.lit("missing_id"))
         .when(~_integer_text(p["id"]), F.lit("bad_id"))
         .when(p["ns"].isNull(), F.lit("missing_ns"))
-        .when(~_integer_text(p["ns"]), F.lit("bad_ns"))
+        .when(~_fits_int(p["ns"]), F.lit("bad_ns"))
     )
     return parsed.select(
         "rec_id",

@@ -28,6 +28,12 @@ def namespace_names(siteinfo: DataFrame) -> DataFrame:
     ).where(F.col("ns").isNotNull())
 
 
+def read_siteinfo_files(spark: SparkSession, path: str) -> DataFrame:
+    """Site-info JSON files as ``body, fetched_at``; a file was fetched when it was last changed."""
+    return spark.read.option("wholetext", "true").text(path).select(
+        F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("fetched_at"))
+
+
 def read_namespace_properties(spark: SparkSession, path: str) -> DataFrame:
     """Read ``id=name`` lines (the name of namespace 0 is blank) as ``ns, name``."""
     lines = spark.read.text(path)

@@ -9,7 +9,7 @@ such file should repartition the lines before parsing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.common import try_cast
@@ -29,6 +29,11 @@ REDIRECT_COLUMNS = [
 PAGELINKS_COLUMNS = [("pl_from", "bigint"), ("pl_namespace", "int"), ("pl_title", "string")]
 
 
+def read_sql_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of SQL dump files (``line``), cut at line feeds alone: titles may hold other line breaks."""
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+
+
 def unescape_sql_string(c: Column) -> Column:
     """Decode backslash escapes: ``\\'`` gives ``'``, ``\\\\`` gives ``\\``, ``\\"`` gives ``"``."""
     return F.regexp_replace(c, r"\\(.)", "$1")

@@ -45,5 +45,12 @@ def malformed_view_lines(view_log: DataFrame) -> DataFrame:
 
 
 def read_view_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw hourly view files as ``file_hour``-less lines (``line`` column)."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """Raw hourly view files as ``file_hour, line, loaded_at``.
+
+    The hour is in the file's name (``pageviews-20260201-130000.gz``), else null; a
+    file was loaded when it was last changed.
+    """
+    stamp = F.regexp_extract("_metadata.file_name", r"([0-9]{8}-[0-9]{6})", 1)
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.try_to_timestamp(stamp, F.lit("yyyyMMdd-HHmmss")).alias("file_hour"), F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"))

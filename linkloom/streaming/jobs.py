@@ -28,7 +28,7 @@ class StreamPaths:
 
 
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = 1000) -> DataFrame:
     """Parquet files arriving in ``folder`` (optionally only names matching ``file_glob``) as a stream."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
@@ -96,6 +96,10 @@ def _on_time(rows: DataFrame, arrivals: DataFrame, arrival: str, event: str, lat
         F.col("latest").isNull() | ~behind).drop("latest", "_arrival")
 
 
+def _arrived_hours(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return read_batches(spark, paths, "arrived", "loaded_at timestamp, file_hour timestamp, rows bigint")
+
+
 def streaming_hourly_views_watermarked(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
                                        lateness_hours: int = 24) -> DataFrame:
     """Hourly views per title, dropping rows that arrive too far behind.
@@ -108,13 +112,22 @@ def streaming_hourly_views_watermarked(spark: SparkSession, lines: DataFrame, pa
     total = F.sum("views").cast("bigint").alias("views")
     append_batches(lines, paths, {
         "views": lambda batch: counted_view_lines(batch).groupBy("title", "file_hour", "loaded_at").agg(total),
-        "arrivals": lambda batch: batch.groupBy("loaded_at").agg(F.max("file_hour").alias("file_hour"))})
+        "arrived": lambda batch: batch.groupBy("loaded_at", "file_hour").agg(F.count(F.lit(1)).alias("rows"))})
     views = read_batches(spark, paths, "views", "title string, file_hour timestamp, loaded_at timestamp, views bigint")
-    arrivals = read_batches(spark, paths, "arrivals", "loaded_at timestamp, file_hour timestamp")
-    return _on_time(views, arrivals, "loaded_at", "file_hour", lateness_hours).groupBy(
+    return _on_time(views, _arrived_hours(spark, paths), "loaded_at", "file_hour", lateness_hours).groupBy(
         "title", F.col("file_hour").alias("hour")).agg(total)
 
 
+def late_rows_per_hour(spark: SparkSession, paths: StreamPaths, lateness_hours: int = 24) -> DataFrame:
+    """``file_hour, late_rows``: what :func:`streaming_hourly_views_watermarked` has dropped so far, malformed lines included."""
+    arrived = _arrived_hours(spark, paths)
+    on_time = _on_time(arrived, arrived, "loaded_at", "file_hour", lateness_hours)
+    dropped = arrived.groupBy("file_hour").agg(F.sum("rows").alias("all")).join(
+        on_time.groupBy(F.col("file_hour").alias("_hour")).agg(F.sum("rows").alias("kept")), F.col("file_hour") == F.col("_hour"), "left")
+    late = F.col("all") - F.coalesce("kept", F.lit(0))
+    return dropped.select("file_hour", late.cast("bigint").alias("late_rows")).where("late_rows > 0")
+
+
 def streaming_edits_per_hour_watermarked(spark: SparkSession, revs: DataFrame, paths: StreamPaths,
                                          lateness_hours: int = 1) -> DataFrame:
     """Distinct edits per (hour, ns), dropping revisions delivered too far behind.

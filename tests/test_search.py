@@ -82,7 +82,7 @@ def test_keyword_search(spark, case):
 
 def test_blocks_that_cannot_reach_the_top_stay_closed(spark):
     """Made-up pages: a common word on all of them, a rare one on some, and popularity that sets few apart."""
-    rows = [(p, w, 1 + (p * n) % 3) for p in range(6000) for w, n in [("common", 7), ("rare", 5)] if w == "common" or p % 40 == 0]
+    rows = [(w, p, 1 + (p * n) % 3) for p in range(6000) for w, n in [("common", 7), ("rare", 5)] if w == "common" or p % 40 == 0]
     index = spark.createDataFrame(rows, "term string, page_id bigint, tf bigint")
     docs = index.select("page_id").distinct()
     composite = docs.selectExpr("page_id", "IF(page_id % 100 = 3, 0.9D, page_id % 10 / 100D) AS composite")

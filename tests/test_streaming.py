@@ -2,7 +2,7 @@
 
 import datetime as dt
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -89,3 +89,25 @@ def test_file_layout_and_later_files(spark, tmp_path):
     totals = streams.streaming_pageview_totals(spark, str(tmp_path))
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, documents.pageview_totals(spark, whole).collect()))
     assert first < totals.agg({"pageview": "sum"}).first()[0]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_late_rows_are_reported(spark, dataset):
+    rows = brute.rows(data_dir(dataset), "view_log")
+    kept = Counter(_utc(r["file_hour"]) for r in _replay(rows, "loaded_at", "file_hour", dt.timedelta(hours=24)))
+    want = Counter(_utc(r["file_hour"]) for r in rows) - kept
+    got = streams.streaming_late_view_rows(spark, data_dir(dataset)).collect()
+    assert {_utc(r["file_hour"]): r["late_rows"] for r in got} == dict(want) and want
+
+
+def test_a_replaced_file_starts_the_totals_afresh(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/view_log.parquet")
+    table = tmp_path / "view_log.parquet"
+    for cut in ("views", "views", "fewer"):
+        rows = lines if cut == "views" else lines.where("line LIKE 'ko %'")
+        new = tmp_path / f"new-{cut}"
+        if not new.exists():
+            rows.coalesce(1).write.parquet(str(new))
+            next(new.glob("part-*.parquet")).replace(table)
+        got = streams.streaming_pageview_totals(spark, str(tmp_path)).collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, documents.pageview_totals(spark, str(tmp_path)).collect()))
