@@ -61,4 +61,42 @@ LABELLED_PAGES = (
     hot stone, and it takes no more than a quarter of an hour from bowl to plate.</div><div>+ Let the dough rest under a
     cloth while the stone heats, then roll it as thin as you can and turn it once.</div><div>Call us</div><div>
     <a href="/2">Imprint</a></div></body>""",
+    # No hint: long links lead to other stories, and a short line between long paragraphs belongs to the text.
+    """<body><div><a href="/1">Twelve walks for early spring, from the easy loop round the lake to the long way over the
+    ridge with its three huts</a></div><div>Weather</div><p>+ We left the hut before dawn, since the snow on the north side
+    turns soft as soon as the sun reaches it in the morning.</p><p>+ Then it rained.</p><p>+ By noon the path was a brook,
+    and we took turns to carry the youngest of us over the places where it ran deepest and fastest.</p><p>+ Nobody
+    spoke.</p><p>+ The keeper of the lower hut had seen us from his window and stood at the door with dry towels and a pot
+    of soup for everyone.</p><div><a href="/2">How to dry leather boots overnight without a stove, and why newspaper works
+    better than rice or straw</a></div><div><a href="/3">Huts that stay open all winter, with their prices and the names
+    of the people who keep them warm</a></div><div>Contact</div></body>""",
+    """<body><div>Evening post</div><div><a href="/1">Council to vote on the tram line to the old harbour after more than two
+    years of talks behind closed doors</a></div><div>+ The last typewriter shop in town closes at the end of the month, after
+    more than ninety years in the same narrow house.</div><div>+ Why now?</div><div>+ The owner says that spare parts have
+    become rare, and that her hands are no longer as steady as they were when she began.</div><div>+ She smiles.</div><div>+ The
+    machines in the window go to a school, where the children want to print a paper of their own every week.</div><div>
+    <a href="/2">Ten old shops that are still open, and what their owners say about the rent and the new bus lane</a></div>
+    <div>Prices in euros</div></body>""",
+    # Nothing but the text.
+    """<body><article><h1>+ Low tide</h1><p>+ At low tide one can walk to the island and back.</p><p>+ Take boots.</p></article></body>""",
+    """<body><main><p>+ The ferry is late.</p></main></body>""",
+    """<body><p>+ This page has moved, and the old one will be switched off when the last reader has found the way over to the
+    new address.</p></body>""",
+    # Unnamed short text around an article element.
+    """<body><div>Island news</div><div>Today</div><article><p>+ Rain.</p><p>+ The boats stay in the harbour until the wind turns,
+    which may take all week.</p><p>+ Bring a book.</p></article><div>Four pages</div><div>Printed at night</div></body>""",
+    # Paragraphs of one sentence, with nothing that names them.
+    """<body><p>+ The library is closed this week because the heating has failed and the books are cold.</p></body>""",
+    """<body><div><a href="/1">Home</a></div><div><p>+ Every year in May the whole street eats at one long table under the lime trees.</p>
+    <p>+ Bring a chair.</p><p>+ Those who cannot cook bring bread, and those who cannot bake bring something to drink.</p>
+    <p>+ In bad weather we meet in the hall behind the fire station, as we did last year.</p></div><div><a href="/2">Imprint</a>
+    </div></body>""",
+    """<body><div>Mill street</div><p>+ The bakery at the corner has new owners, who open the shop at six in the morning.</p><p>+ They kept
+    the old oven and most of the recipes, though the rolls have become a little smaller.</p><div>Legal notes</div></body>""",
+    # Headings and list items inside an article may be links as a whole.
+    """<body><nav><a href="/1">Front page</a></nav><article><h1><a href="/2">+ Winter market</a></h1><p>+ The market moves to the
+    riverside this year.</p><ul><li><a href="/3">+ Map of the stalls</a></li><li><a href="/4">+ Bus times</a></li><li>+ First
+    aid</li></ul></article><div><a href="/5">More</a></div></body>""",
+    """<body><div class="nav"><a href="/1">Front page</a></div><main><h2><a href="/2">+ New bells</a></h2><p>+ Both bells ring again.</p>
+    <h2><a href="/3">+ Old clock</a></h2><p>+ The clock stays as it is.</p></main><div class="footer">Parish news</div></body>""",
 )

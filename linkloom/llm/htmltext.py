@@ -22,10 +22,11 @@ from linkloom.llm.htmlexamples import LABELLED_PAGES
 from linkloom.llm.textblocks import blocks
 from linkloom.sources.tables import read_table
 
-# A comment, a raw-text element with all it holds, a tag with quoted attributes, or text.
+# A comment, a raw-text element with all it holds, a tag, or text. Quotes count only around an attribute's value.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<",
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^\s>\"'][^\s>]*)|[^>=]|=)*+)(?:>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)|[^<]+|<",
     re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
@@ -35,6 +36,7 @@ strike strong sub sup time tt u var wbr
 """.split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MAIN = frozenset("article main".split())
+_MAIN_TAG = re.compile(r"<(?:article|main)\b", re.IGNORECASE)
 _OTHER = frozenset("aside button dialog fieldset footer form header menu nav select".split())
 _MAIN_NAMES = re.compile(r"\b(article|content|entry|main|post|story|body[-_]?text)", re.IGNORECASE)
 _OTHER_NAMES = re.compile(
@@ -59,6 +61,7 @@ def text_blocks(page: str) -> list[Block]:
     open_: list[tuple[str, bool, bool]] = []  # element, inside main, inside something else
     parts: list[str] = []
     linked, link = 0, False
+    found_main, elements = False, bool(_MAIN_TAG.search(page))
 
     def close() -> None:
         nonlocal linked
@@ -101,6 +104,10 @@ def text_blocks(page: str) -> list[Block]:
             # An article's own header holds its title.
             other = other or (name in _OTHER and not (name == "header" and main)) or bool(
                 named and _OTHER_NAMES.search(named))
+            holds_text = name in _MAIN or bool(named and _MAIN_NAMES.search(named) and not _OTHER_NAMES.search(named))
+            if not found_main and (name in _MAIN if elements else holds_text):
+                # Whatever holds the article is no sidebar or form, even if its name speaks of one.
+                found_main, other = True, False
             main = main or name in _MAIN or bool(named and _MAIN_NAMES.search(named))
         open_.append((name, main, other))
     close()

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from linkloom.llm.textblocks import blocks, texts
 from linkloom.sources.tables import read_table
 
 # How byte-level BPE cuts a text before merging.
+WHITE_RUN = 4096  # from so many characters on, white space is encoded by itself: the pattern cannot step back that far
+_WHITE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % WHITE_RUN)
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -32,6 +36,44 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def merged_piece(piece: bytes, table: dict[bytes, int]) -> np.ndarray:
+    """Tokens of one uncut piece: the pair of lowest rank is merged wherever it stands, until no pair has a rank.
+
+    A merge never makes a pair of lower rank, so merging all places at once gives
+    what merging them one by one does, with one pass per kind of pair.
+    """
+    names = {rank: token for token, rank in table.items() if len(token) == 1}
+    byte_rank = np.zeros(256, np.int64)
+    for rank, token in names.items():
+        byte_rank[token[0]] = rank
+    ids = byte_rank[np.frombuffer(piece, np.uint8)]
+    while len(ids) > 1:
+        pairs = ids[:-1] << 32 | ids[1:]
+        ranked = [(table[token], int(p)) for p in np.unique(pairs)
+                  if (token := names[int(p) >> 32] + names[int(p) & 0xFFFFFFFF]) in table]
+        if not ranked:
+            break
+        rank, pair = min(ranked)
+        names[rank] = names[pair >> 32] + names[pair & 0xFFFFFFFF]
+        at = np.flatnonzero(pairs == pair)
+        run = np.arange(len(at)) - np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
+        at = at[run % 2 == 0]  # of overlapping places, every other one from the left
+        ids[at] = rank
+        ids = np.delete(ids, at + 1)
+    return ids
+
+
+def encode_all(text: str, encode: Callable[[str], list[int]], table: dict[bytes, int]) -> np.ndarray:
+    """Tokens of ``text`` as ``encode`` gives them, also with white space of any length in it."""
+    found, at = [], 0
+    for run in _WHITE.finditer(text):
+        # The last blank before a word goes with the word.
+        end = run.end() - (run.end() < len(text))
+        found += [np.array(encode(text[at:run.start()]), np.int64), merged_piece(text[run.start():end].encode(), table)]
+        at = end
+    return np.concatenate([*found, np.array(encode(text[at:]), np.int64)])
+
+
 def section_starts(text: bytes) -> np.ndarray:
     """Byte offsets where the lines of ``text`` begin; a line keeps its line break."""
     breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == 0x0A) + 1
@@ -80,7 +122,7 @@ def section_tokens(docs: DataFrame, ranks: str | None = None, id_col: str = "doc
             found, rows = [], []
             for i, text in enumerate(texts(batch.column("text"))):
                 starts = section_starts(text)
-                ends = np.cumsum(sizes[encode(text.decode())]) if text else np.zeros(0, np.int64)
+                ends = np.cumsum(sizes[encode_all(text.decode(), encode, table)]) if text else np.zeros(0, np.int64)
                 found.append(np.stack([np.arange(len(starts)), *attribute_tokens(ends, starts, text)]))
                 rows.append(np.full(len(starts), i))
             columns = np.concatenate(found, axis=1)

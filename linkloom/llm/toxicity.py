@@ -30,6 +30,7 @@ from linkloom.sources.tables import read_table
 TRAIN_ROWS = 20_000
 LEXICON_SIZE = 2_000
 THRESHOLD = 0.7
+CALIBRATION_ROWS = 10  # of either label
 FOLDS, HELD_FOLD = 3, 1
 
 # Common insults and forms of "you", lower case, in English, German, French and Spanish.
@@ -173,7 +174,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     Rows of the held-out fold never take part in training, nor do null labels.
     Null and empty texts are scored by their (zero) features. With fewer than
-    two kinds of label to learn from, every score is the mean label, or 0.
+    two kinds of label to learn from, every score is the mean label, or 0; with
+    too few to calibrate on, it is the trees' own probability.
     ``text`` is null unless ``keep_text``; ``others`` holds the columns of that
     name, in one struct.
     """
@@ -190,14 +192,21 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     if kinds[1] < 2:
         return rows.select("id", held.alias("held_out"), F.lit(float(kinds[0] or 0.0)).alias("score"), text, "others")
 
-    lexicon = learn_lexicon(sample.select("text", "toxic"))
-    table = with_features(sample, lexicon).withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4))).coalesce(
-        2).checkpoint()
+    # A quarter of the rows is kept apart for the calibration, unless it would see too few of either kind.
+    part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4))
+    apart = [r["n"] for r in sample.where(part == 0).groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()]
+    calibrated = len(apart) == 2 and min(apart) >= CALIBRATION_ROWS
+    learned = part > 0 if calibrated else F.lit(True)
+    lexicon = learn_lexicon(sample.where(learned).select("text", "toxic"))
+    table = with_features(sample, lexicon).withColumn("part", part).coalesce(2).checkpoint()
     trees = GBTClassifier(featuresCol="features", labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2, seed=1,
-                          minInstancesPerNode=5).fit(table.where("part > 0"))
+                          minInstancesPerNode=5 if calibrated else 1).fit(table.where(learned))
     raw = lambda df: trees.transform(df).withColumn("raw", vector_to_array("probability")[1])
+    scored = raw(with_features(rows, lexicon, keep_text)).select("id", "raw", text, "others")
+    if not calibrated:
+        return scored.select("id", held.alias("held_out"), F.col("raw").alias("score"), "text", "others")
     curve = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(raw(table.where("part = 0")).select("raw", "toxic"))
-    scored = curve.transform(raw(with_features(rows, lexicon, keep_text)).select("id", "raw", text, "others"))
+    scored = curve.transform(scored)
     # The curve is flat in places; the trees' own score keeps texts there in order.
     score = 0.9 * F.col("prediction") + 0.1 * F.col("raw")
     return scored.select("id", held.alias("held_out"), F.least(F.lit(1.0), F.greatest(F.lit(0.0), score)).alias("score"),

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -110,6 +111,43 @@ def test_page_text(spark):
     assert [r["text"] for r in got] == ["A & B\n\nFirst bold line\n\nSecond <tag>", "", "", "", "", "cut &am"]
 
 
+ARTICLE = """<article><h1>New pier</h1><p>The council voted for a new pier on the south shore after a long debate.</p>
+<p>Work starts soon.</p></article>"""
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="content-sidebar-wrap">%s<aside>Sign up</aside></div>', '<div class="container has-sidebar">%s</div>',
+    '<div class="site header-fixed">%s</div>', "<form>%s<button>Go</button></form>", "<p data-x=it's></p>%s", "%s"])
+def test_names_of_outer_elements_do_not_hide_an_article(around):
+    want = "New pier\n\nThe council voted for a new pier on the south shore after a long debate.\n\nWork starts soon."
+    tree = htmltext.article_tree()
+    assert htmltext.main_text(f"<body>{around % ARTICLE}</body>", tree) == want
+    named = ARTICLE.replace("<article>", '<article class="tag-news meta">')
+    assert htmltext.main_text(f"<body>{around % named}</body>", tree) == want
+
+
+def test_the_page_tree_looks_at_links_and_neighbours():
+    def used(tree):
+        return set() if isinstance(tree, bool) else {tree[0]} | used(tree[2]) | used(tree[3])
+
+    found = used(htmltext.article_tree())
+    assert 1 in found and found & {2, 3, 4, 5}
+
+
+def test_long_white_space_keeps_its_tokens(spark, monkeypatch):
+    with open(tokencount.rank_file(), "rb") as f:
+        ranks = {tokencount.base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    encode = tiktoken.Encoding("t", pat_str=tokencount.SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    rows = tokencount.section_tokens(documents(spark, [(1, "a" + " " * 5_000_000 + "b\nc")])).collect()
+    assert [r["end"] for r in sorted(rows, key=lambda r: r["start"])] == [5_000_003, 5_000_004]
+    monkeypatch.setattr(tokencount, "_WHITE", re.compile(r"\s{3,}"))
+    rng = random.Random(8)
+    for _ in range(500):
+        text = "".join(rng.choice(["a", " " * rng.randint(1, 70), "\n" * rng.randint(1, 9), "\t", "\u3000", "é!", " x"])
+                       for _ in range(rng.randint(1, 12)))
+        assert tokencount.encode_all(text, encode, ranks).tolist() == encode(text)
+
+
 def test_section_tokens_add_up(spark):
     text = "Ein Satz.\n\n\n  Noch einer – mit Strich\r\nund 🙂🙂 Schluss\n"
     rows = {r["section"]: r for r in tokencount.section_tokens(documents(spark, [(1, text)])).collect()}
@@ -173,6 +211,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= got[i]["score"] < 0.5 for i in (-1, -2, -3))
 
 
+def test_a_dozen_labels_rank_toxic_texts_higher(spark):
+    docs = read_table(spark, data_dir("sf0.1"), "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir("sf0.1"), "labels").where(toxicity.fold_of(F.col("doc_id"), 3) != 1)
+    few = labels.where("toxic = 1").orderBy("doc_id").limit(6).unionByName(labels.where("toxic = 0").orderBy("doc_id").limit(6))
+    known = docs.join(labels, "doc_id", "left_semi")
+    got = {r["id"]: r["score"] for r in toxicity.toxicity_scores(known, few).collect()}
+    toxic, clean = ([got[r["doc_id"]] for r in labels.collect() if r["toxic"] == k] for k in (1, 0))
+    assert np.mean([(s > c) + (s == c) / 2 for s in toxic for c in clean[:300]]) > 0.6
+    assert np.mean([c >= toxicity.THRESHOLD for c in clean]) < 0.5
+
+
 def test_scores_without_two_kinds_of_label(spark):
     docs = documents(spark, TEXTS)
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
