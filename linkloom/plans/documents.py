@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions import wikilinks
-from linkloom.operators import features, search
+from linkloom.operators import features, search, suggestions
 from linkloom.operators.ordering import mean_ranks
 from linkloom.plans import ranking
 from linkloom.plans.inputs import WikiRun
@@ -121,6 +121,29 @@ def anchor_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.groupBy("page_id", "anchor").agg(F.count(F.lit(1)).alias("pages"))
 
 
+def article_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and edits of each article, also those under a redirect, a percent-encoded or a former title."""
+    run = WikiRun(spark, data_dir)
+    return suggestions.article_popularity(run.articles, run.followed_titles, run.view_totals, run.table("revisions"))
+
+
+def title_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most popular articles for everything a reader may have typed so far."""
+    run = WikiRun(spark, data_dir)
+    titles = run.articles.groupBy("page_id").agg(F.max("title").alias("title"))
+    popular = search.composite_scores(run.stored_docs).join(titles.select("page_id"), "page_id", "left_semi")
+    names = run.articles.select("page_id", F.col("title").alias("name")).unionByName(
+        run.redirect_targets.select(F.col("article_id").alias("page_id"), F.col("title").alias("name")))
+    found = suggestions.title_suggestions(names, popular, k)
+    return found.join(titles, "page_id").select("prefix", "pos", "page_id", "title", "composite")
+
+
+def search_word_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely meant word for each searched word that no document holds."""
+    run = WikiRun(spark, data_dir)
+    return suggestions.word_corrections(run.table("search_queries"), run.stored_terms, run.articles)
+
+
 def composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity blend of rank, views, edits and description size per document."""
     return search.composite_scores(WikiRun(spark, data_dir).search_docs)

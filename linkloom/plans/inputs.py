@@ -122,12 +122,16 @@ class WikiRun:
         return self.stored("redirect-targets", ("dump_pages", "redirect_sql"),
                            lambda: redirects.redirect_targets(self.pages_ns0, self.redirects, self.titles))
 
+    @property
+    def followed_titles(self) -> DataFrame:
+        """The article behind each title, its own or that of a redirect page."""
+        return self.stored("followed-titles", ("dump_pages", "redirect_sql"),
+                           lambda: redirects.followed_titles(self.titles, self.redirect_targets))
+
     @property
     def followed_edges(self) -> DataFrame:
         """Edges ``src, dst, redirected`` where links to a redirect page go on to its article."""
-        titles = self.stored("followed-titles", ("dump_pages", "redirect_sql"),
-                             lambda: redirects.followed_titles(self.titles, self.redirect_targets))
-        return linkgraph.resolve_links(self.links, titles)
+        return linkgraph.resolve_links(self.links, self.followed_titles)
 
     @property
     def adjacency(self) -> DataFrame:
