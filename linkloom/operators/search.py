@@ -93,10 +93,9 @@ def posting_blocks(docs: DataFrame, index: DataFrame, composite: DataFrame, k1:
     tf = F.col("tf").cast("double")
     weighed = index.join(pages, "page_id").join(term_statistics(index, docs).select("term", "idf"), "term").select(
         "term", "block", "page_id", "composite", (F.col("idf") * tf * F.lit(k1 + 1.0) / (tf + F.col("_norm"))).alias("part"))
-    alone = F.collect_list(F.col("part") * (F.lit(1.0) + F.col("composite")))
-    return weighed.groupBy("term", "block").agg(
-        F.slice(F.sort_array(alone, asc=False), 1, BLOCK_TOPS).alias("tops"),
-        F.collect_list(F.struct("page_id", "part", "composite")).alias("postings"))
+    listed = weighed.groupBy("term", "block").agg(F.collect_list(F.struct("page_id", "part", "composite")).alias("postings"))
+    alone = F.transform("postings", lambda p: p["part"] * (F.lit(1.0) + p["composite"]))
+    return listed.select("term", "block", F.slice(F.sort_array(alone, asc=False), 1, BLOCK_TOPS).alias("tops"), "postings")
 
 
 def needed_blocks(terms: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
