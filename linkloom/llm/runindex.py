@@ -26,6 +26,7 @@ code of ``CODE_BYTES`` bytes, so that a number of words is a number of bytes.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -208,13 +209,18 @@ def _index(length: int):
     return run
 
 
+def _kept(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as a table at ``path``; being compressed by column, it takes far less room than a checkpoint."""
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """``doc, ranges``: the stretches of each document's bytes that occur elsewhere too.
 
     ``docs`` has ``doc`` (any key that equal rows share) and ``text``.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
+    folder = f"{checkpoint_root(docs.sparkSession)}/linkloom-passages/{uuid.uuid4().hex}"
     doc_type = docs.schema["doc"].dataType
     span_schema = T.StructType([
         T.StructField("doc", doc_type), T.StructField("anchor", T.LongType()), T.StructField("content", T.LongType()),
@@ -229,10 +235,10 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
                 [batch.column("doc").take(pa.array(s["text"])), pa.array(s["anchor"]), pa.array(s["content"]),
                  *(pa.array(s[c].astype(np.int32)) for c in ("before", "windows", "start"))], names=span_schema.names)
 
-    spans = docs.select("doc", "text").mapInArrow(cut, span_schema).checkpoint()
+    spans = _kept(docs.select("doc", "text").mapInArrow(cut, span_schema), f"{folder}/spans")
     again = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1").select(
         "anchor").checkpoint()  # stored, so that Spark can split a common anchor's rows in the join
-    repeated = spans.join(again, "anchor").checkpoint()
+    repeated = _kept(spans.join(again, "anchor"), f"{folder}/repeated")
     contents = repeated.groupBy(*CONTENT).agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "start")).alias("at"))
     crowds = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > GROUP_ROWS)
@@ -257,8 +263,8 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                              names=[*CONTENT, "copies", "part", "hashes"])
 
-    fetched = docs.join(lists, "doc").select("text", "spans").mapInArrow(
-        fetch, f"{_CONTENT_FIELDS}, copies bigint, part binary, hashes array<bigint>").checkpoint()
+    fetched = _kept(docs.join(lists, "doc").select("text", "spans").mapInArrow(
+        fetch, f"{_CONTENT_FIELDS}, copies bigint, part binary, hashes array<bigint>"), f"{folder}/fetched")
     ranges = "ranges array<struct<first: int, last: int>>"
     indexed = fetched.where("part IS NOT NULL").drop("hashes").repartition("anchor").sortWithinPartitions(
         "anchor").mapInArrow(_index(length), f"{_CONTENT_FIELDS}, {ranges}")
