@@ -30,7 +30,7 @@ UNKNOWN = "und"
 CACHED_WORDS = 400_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _START = "▁"  # how the vocabulary writes a word's start
-_LONGEST = 30  # characters scored together; longer words continue as new ones
+_RESCALE = 16  # characters after which the forward pass starts again from one
 _SMOOTH = 0.2
 
 
@@ -59,17 +59,20 @@ class LanguageModel:
         none, rare, get = len(self.p) - 2, len(self.p) - 1, self.pieces.get
         for size, rows in by_size.items():
             marked = [_START + words[i] for i in rows]
-            total = [np.ones((len(rows), len(self.languages)))]
+            logs = np.zeros((len(rows), len(self.languages)))
+            window = [np.ones_like(logs)]  # totals up to each of the last few characters
             for end in range(1, size + 2):
-                first = max(0, end - self.reach)
                 new = 0.0
-                for begin in range(first, end):
-                    missing = rare if begin == end - 1 else none
-                    ids = np.array([get(w[begin:end], missing) for w in marked])
-                    if begin == end - 1 or (ids != none).any():
-                        new = new + total[begin] * self.p[ids]
-                total.append(new)
-            out[rows] = np.log(total[-1])
+                for back in range(len(window), 0, -1):
+                    missing = rare if back == 1 else none
+                    ids = [get(w[end - back:end], missing) for w in marked]
+                    if back == 1 or ids.count(none) < len(ids):
+                        new = new + window[-back] * self.p[ids]
+                window = [*window, new][-self.reach:]
+                if end % _RESCALE == 0:  # else long words come out as zero
+                    logs += np.log(new)
+                    window = [total / new for total in window]
+            out[rows] = logs + np.log(window[-1])
         return out
 
     def score(self, words: list[str]) -> np.ndarray:
@@ -96,11 +99,8 @@ class LanguageModel:
 
 
 def letter_words(text: str | None) -> list[str]:
-    """The text's words without case, digits and signs; long ones in parts."""
-    words = _LETTERS.findall(text.lower()) if text else []
-    if words and max(map(len, words)) > _LONGEST:
-        words = [w[i:i + _LONGEST] for w in words for i in range(0, len(w), _LONGEST)]
-    return words
+    """The text's words without case, digits and signs."""
+    return _LETTERS.findall(text.lower()) if text else []
 
 
 def learn_languages(rows: DataFrame, model_file: str) -> LanguageModel:

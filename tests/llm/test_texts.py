@@ -1,10 +1,12 @@
 """Operators that treat one text, page, conversation or source at a time. All rows are made up here."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -172,6 +174,19 @@ def test_forward_pass_sums_all_segmentations():
     assert np.exp(model.forward(["ab"])[0, 0]) == pytest.approx(0.1 * 0.2 + 0.05 + 0.3 * 0.15 * 0.2 + 0.3 * 0.2)
 
 
+def test_long_words_are_summed_over_all_segmentations():
+    pieces, p = {"▁": 0, "a": 1, "ab": 2, "b": 3, "bab": 4}, [[0.3, 0.1], [0.01, 0.2], [0.02, 0.3], [0.05, 1e-4], [0.1, 0.2]]
+    model = language.LanguageModel(["x", "y"], pieces, np.array(p))
+    for word in ("ab" * 9, "ab" * 400 + "c" + "ba" * 50):
+        for column in (0, 1):
+            marked, total = "▁" + word, [Fraction(1)]
+            for end in range(1, len(marked) + 1):
+                cuts = [(total[end - k], marked[end - k:end]) for k in (1, 2, 3) if k <= end]
+                total.append(sum(t * Fraction(p[pieces[c]][column] if c in pieces else 1e-8 if len(c) == 1 else 0) for t, c in cuts))
+            want = math.log(total[-1].numerator) - math.log(total[-1].denominator)
+            assert model.forward([word])[0, column] == pytest.approx(want)
+
+
 def test_languages_on_held_out_texts(spark):
     docs = read_table(spark, data_dir("sf0.01"), "documents")
     odd = [(-1, None, None), (-2, "", "en"), (-3, "12 + 7", "fr")]
