@@ -144,6 +144,15 @@ def search_word_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.word_corrections(run.table("search_queries"), run.stored_terms, run.articles)
 
 
+def link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles that each page names in its text without linking to them, for editors to link."""
+    run = WikiRun(spark, data_dir)
+    redirected = run.pages.where("redirect_title IS NOT NULL").select("page_id")
+    pages = run.described.join(run.articles.select("page_id"), "page_id", "left_semi").join(
+        redirected, "page_id", "left_anti")
+    return suggestions.link_suggestions(pages, run.articles, run.followed_edges)
+
+
 def composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity blend of rank, views, edits and description size per document."""
     return search.composite_scores(WikiRun(spark, data_dir).search_docs)

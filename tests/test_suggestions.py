@@ -111,3 +111,46 @@ def test_every_kind_of_slip(spark):
     rows = {r["word"]: (r["queries"], r["suggestion"]) for r in got.collect()}
     assert rows == plain_corrections(texts, index, range(9))
     assert rows["harbuor"] == (1, "harbor") and rows["bull"] == (2, "ball") and rows["y"] == (1, None) and rows["lleb"][1] is None
+
+
+def plain_link_suggestions(pages, articles, links):
+    words = lambda text: [w.lower() for w in regex.findall(r"[\p{L}\p{N}]+", text or "")]
+    named = defaultdict(set)
+    for page, title in articles:
+        if words(title):
+            named[tuple(words(title))].add(page)
+    sizes, found = {len(n) for n in named}, defaultdict(set)
+    for page, text in pages:
+        text = words(text)
+        for at in range(len(text)):
+            for n in sizes:
+                if at + n <= len(text):
+                    for target in named.get(tuple(text[at:at + n]), ()):
+                        found[page, target].add(at)
+    return {k: len(v) for k, v in found.items() if k[0] != k[1] and k not in links}
+
+
+def test_link_suggestions(spark, case):
+    d, articles, _, _ = case
+    links = {(r["src"], r["dst"]) for r in ranking.redirect_resolved_edges(spark, d).collect()}
+    redirected = {r["page_id"] for r in ranking.page_records(spark, d).collect() if r["redirect_title"] is not None}
+    texts, known = {}, {page for page, _ in articles}
+    for page, title, text in (r[:3] for r in documents.descriptions_from_dump(spark, d).select(
+            "page_id", "title", "description").collect()):
+        if page in known - redirected:
+            texts[page] = max(texts.get(page, ("", "")), (title or "", text or ""))
+    got = {(r["page_id"], r["target_id"]): r["mentions"] for r in documents.link_suggestions(spark, d).collect()}
+    assert got == plain_link_suggestions([(p, t[1]) for p, t in texts.items()], articles, links)
+    assert got
+
+
+def test_names_in_texts_of_any_shape(spark):
+    articles = [(1, "A b"), (2, "a"), (3, "a, b. C d e"), (4, "a-b"), (5, "!"), (6, None), (7, "e"), (7, "e a"), (8, "d e f")]
+    pages = [(1, "a B a b c d e"), (2, ""), (9, None), (10, "e A"), (11, "x " * 3000 + "a b c d"), (12, "d e"), (3, "a b c d e")]
+    links = [(10, 2), (11, 1), (11, 1), (None, 4)]
+    got = suggestions.link_suggestions(
+        spark.createDataFrame(pages, "page_id bigint, description string"),
+        spark.createDataFrame(articles, "page_id bigint, title string"),
+        spark.createDataFrame(links, "src bigint, dst bigint")).collect()
+    assert {tuple(r)[:2]: r["mentions"] for r in got} == plain_link_suggestions(pages, articles, set(links))
+    assert len(got) == len({tuple(r)[:2] for r in got})
