@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from linkloom.functions.wikilinks import page_categories
-from linkloom.operators import cleaning, linkgraph, pagerank as pr
+from linkloom.operators import cleaning, graphcore, linkgraph, pagerank as pr
 from linkloom.operators.activity import number_top
 from linkloom.operators.clicks import click_levels
 from linkloom.operators.ordering import number_rows, top_per_group
@@ -162,6 +162,12 @@ def redirect_rank_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "title", "rank_literal", "rank_followed")
 
 
+def link_graph_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages all reach each other, and which lead to the largest such group or follow from it."""
+    run = WikiRun(spark, data_dir)
+    return graphcore.link_graph_core(run.articles.select("page_id"), run.followed_edges)
+
+
 def click_depth(spark: SparkSession, data_dir: str, start: int | None = None) -> DataFrame:
     """Fewest clicks from ``start`` (by default the page with most in-links) to every article."""
     run = WikiRun(spark, data_dir)
