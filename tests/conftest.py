@@ -23,3 +23,8 @@ def spark():
 
 def data_dir(name: str) -> str:
     return os.path.join(DATA_ROOT, name)
+
+
+def plan(df) -> str:
+    """The physical plan as Spark would start it."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.operators import pagerank
 from linkloom.plans import ranking
 from tests import brute
-from tests.conftest import data_dir
+from tests.conftest import data_dir, plan
 
 DATASETS = ["sf0.01", "odd"]
 
@@ -130,3 +131,11 @@ def test_stage_row_counts(spark, case):
     assert counts["articles_no_redirects"] == len(expected["articles"])
     assert counts["edges"] == len(expected["edges"])
     assert counts["ranked_nodes"] == len({s for s, _ in expected["edges"]})
+
+
+def test_rank_rounds_keep_ranks_off_the_driver(spark):
+    links = spark.sql("SELECT * FROM VALUES (1L, 2L, 0.5D), (1L, 3L, 0.5D), (2L, 1L, 1D) AS t(src, dst, w)")
+    ranks = spark.sql("SELECT * FROM VALUES (1L, 1D), (2L, 1D) AS t(id, rank)")
+    new = pagerank.rank_round(links, ranks, 0.85)
+    assert "Broadcast" not in plan(new)
+    assert dict(map(tuple, new.collect())) == pytest.approx({1: 1.0, 2: 0.575})
