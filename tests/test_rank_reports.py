@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from linkloom.plans import ranking, reports
-from tests.conftest import data_dir
+from tests.conftest import data_dir, plan
 
 D = data_dir("sf0.01")
 
@@ -33,6 +33,11 @@ def test_snapshot_diff_agrees_with_convergence_report(spark):
     assert all(back[i] == -r["change"] for i, r in forth.items())
 
 
+def test_rounds_are_compared_without_the_driver(spark):
+    assert "Broadcast" not in plan(reports.rank_snapshot_diff(spark, D))
+    assert "Broadcast" not in plan(ranking.rank_change_by_round(spark, D))
+
+
 def test_link_reports(spark):
     edges = [tuple(r) for r in ranking.link_edges(spark, D).collect()]
     degrees = Counter(Counter(src for src, _ in edges).values())
