@@ -12,7 +12,7 @@ from linkloom.operators import features, search
 from linkloom.plans import documents, ranking, run
 from linkloom.sources.textfiles import adjacency_line, read_adjacency, read_keyed_json, read_tsv, write_keyed_json
 from tests import brute
-from tests.conftest import data_dir
+from tests.conftest import data_dir, plan
 
 FEATURES = ("score", "pageview", "editcount", "descriptionsize")
 
@@ -52,6 +52,15 @@ def test_terms(spark, case):
         {t: math.log(1 + (len(docs) - n + 0.5) / (n + 0.5)) for t, n in df.items()})
 
 
+def test_words_are_counted_in_the_row_of_their_page(spark):
+    rows = [(1, "One two", "two, TWO three"), (1, "again", "two"), (2, None, "lost"), (3, "", "?"), (None, "x", "x y")]
+    index = search.term_index(spark.createDataFrame(rows, "page_id bigint, title string, description string"))
+    moved = [line for line in plan(index).splitlines() if "Exchange" in line]
+    assert len(moved) == 1 and "hashpartitioning(page_id" in moved[0]  # texts by page, never one row per word
+    assert Counter(map(tuple, index.collect())) == Counter([
+        ("one", 1, 1), ("two", 1, 4), ("three", 1, 1), ("again", 1, 1), ("x", None, 2), ("y", None, 1)])
+
+
 def test_keyword_search(spark, case):
     d, docs, index = case
     lengths = {p: sum(terms.values()) for p, terms in index.items() if terms}
