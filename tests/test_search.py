@@ -109,6 +109,18 @@ def test_blocks_that_cannot_reach_the_top_stay_closed(spark):
         assert [r["page_id"] for r in got] == [r["page_id"] for r in scores]
 
 
+def test_a_query_meets_pages_in_few_blocks(spark):
+    """Made-up pages, all equally popular: what a query has to be matched with does not grow with every hundred pages."""
+    index = spark.range(6000).selectExpr("explode(array('left', 'right')) AS term", "id AS page_id", "1 + id % 7 AS tf")
+    docs = index.select("page_id").distinct()
+    blocks = search.posting_blocks(docs, index, docs.selectExpr("page_id", "0.5D AS composite")).checkpoint()
+    terms = spark.createDataFrame([("left right", "left"), ("left right", "right")], "terms string, term string")
+    assert search.needed_blocks(terms, blocks, 10).count() == 1
+    queries = spark.createDataFrame([(1, "right LEFT"), (2, "left"), (3, "neither")], "query_id int, query_text string")
+    got = search.keyword_search(queries, blocks).orderBy("query_id", "pos").collect()
+    assert [(r["query_id"], r["page_id"]) for r in got] == [(q, 6 + 7 * n) for q in (1, 2) for n in range(10)]
+
+
 def test_whole_run_writes_every_part(spark, case, tmp_path):
     d, docs, _ = case
     out = str(tmp_path / "index")
