@@ -105,25 +105,29 @@ def link_suggestions(pages: DataFrame, articles: DataFrame, links: DataFrame) ->
 
     The first two words of all titles tell where in a text a title may begin and how
     many words it may have. Only these stretches are cut out and looked up, so titles
-    of any length cost no more than the places where they can stand.
+    of any length cost no more than the places where they can stand. Places and titles
+    meet by a hash of these words, which is far smaller; the lookup settles what is named.
     """
     checkpoint_root(pages.sparkSession)
     titles = articles.select(F.col("page_id").alias("target_id"), tokens("title").alias("_words")).where(
         F.size("_words") > 0).select(
         "target_id", F.array_join("_words", " ").alias("_name"), F.size("_words").alias("_size"),
-        F.array_join(F.slice("_words", 1, 2), " ").alias("_start")).distinct().checkpoint()
+        F.hash(F.array_join(F.slice("_words", 1, 2), " ")).alias("_start")).distinct().checkpoint()
     # Stored before the join, so that Spark can split the places of a common word.
     starts = titles.groupBy("_start").agg(F.collect_set("_size").alias("_sizes")).checkpoint()
     texts = pages.select("page_id", tokens("description").alias("_text"))
     begun = F.transform("_text", lambda word, k: F.struct(k.alias("at"), F.array_distinct(F.array(
-        word, F.concat_ws(" ", word, F.get("_text", k + 1)))).alias("starts")))
+        F.hash(word), F.hash(F.concat_ws(" ", word, F.get("_text", k + 1))))).alias("starts")))
     places = texts.select("page_id", F.explode(begun).alias("_p")).select(
         "page_id", F.col("_p.at").alias("at"), F.explode("_p.starts").alias("_start")).join(starts, "_start")
     by_page = places.groupBy("page_id").agg(F.collect_list(F.struct("at", "_sizes")).alias("_places"))
     # A stretch that the text's end cuts short may equal a shorter title; its place then counts once all the same.
     stretches = F.flatten(F.transform("_places", lambda p: F.transform(p["_sizes"], lambda n: F.struct(
         p["at"].alias("at"), F.array_join(F.slice("_text", p["at"] + 1, n), " ").alias("_name")))))
-    named = texts.join(by_page, "page_id").select("page_id", F.explode(stretches).alias("_s")).select(
+    # Texts move as they are and are split into words afterwards.
+    placed = pages.select("page_id", "description").join(by_page, "page_id").select(
+        "page_id", tokens("description").alias("_text"), "_places")
+    named = placed.select("page_id", F.explode(stretches).alias("_s")).select(
         "page_id", "_s.at", "_s._name").join(titles.select("target_id", "_name"), "_name")
     linked = (F.col("page_id") == F.col("src")) & (F.col("target_id") == F.col("dst"))
     return named.where("page_id <> target_id").groupBy("page_id", "target_id").agg(

@@ -10,7 +10,7 @@ import regex
 from linkloom.operators import suggestions
 from linkloom.plans import documents, ranking
 from tests import brute
-from tests.conftest import data_dir
+from tests.conftest import data_dir, plan
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -154,3 +154,11 @@ def test_names_in_texts_of_any_shape(spark):
         spark.createDataFrame(links, "src bigint, dst bigint")).collect()
     assert {tuple(r)[:2]: r["mentions"] for r in got} == plain_link_suggestions(pages, articles, set(links))
     assert len(got) == len({tuple(r)[:2] for r in got})
+
+
+def test_places_meet_titles_by_a_hash_of_their_words(spark):
+    pages = spark.createDataFrame([(1, "See Long River, long river and the LONG")], "page_id bigint, description string")
+    articles = spark.createDataFrame([(2, "Long River"), (3, "long"), (4, "river and the sea")], "page_id bigint, title string")
+    found = suggestions.link_suggestions(pages, articles, spark.createDataFrame([(1, 9)], "src bigint, dst bigint"))
+    assert re.search(r"\bhash\(", plan(found))
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 2), (1, 3, 3)]
