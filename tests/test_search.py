@@ -61,6 +61,14 @@ def test_words_are_counted_in_the_row_of_their_page(spark):
         ("one", 1, 1), ("two", 1, 4), ("three", 1, 1), ("again", 1, 1), ("x", None, 2), ("y", None, 1)])
 
 
+def test_no_task_keeps_a_table_of_words_by_page(spark):
+    docs = spark.createDataFrame([(1, "a b", "b"), (2, "b", "c")], "page_id bigint, title string, description string")
+    index = search.term_index(docs)
+    assert " HashAggregate(" not in plan(index)
+    found = search.term_statistics(index, docs).select("term", "df", "cf").collect()
+    assert sorted(map(tuple, found)) == [("a", 1, 1), ("b", 2, 3), ("c", 1, 1)]
+
+
 def test_keyword_search(spark, case):
     d, docs, index = case
     lengths = {p: sum(terms.values()) for p, terms in index.items() if terms}
