@@ -133,6 +133,29 @@ def test_repeated_words_equal_brute_force(spark, docs, monkeypatch, group_rows):
     assert sorted((str(r["id"]), r["kept"]) for r in got) == sorted(want)
 
 
+def test_spans_of_a_crowded_anchor_give_few_rows(spark, monkeypatch):
+    """A common passage between texts that all differ: most of its windows need no row of their own."""
+    monkeypatch.setattr(runindex, "GROUP_ROWS", 2)
+    rows = []
+    kept = runindex._kept
+
+    def counted(df, path):
+        out = kept(df, path)
+        if "/stretches-" in path:
+            rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(runindex, "_kept", counted)
+    letters = np.random.default_rng(5).integers(97, 123, (40, 1200), np.uint8)
+    common = bytes(letters[0, :350]).decode()
+    docs = [(i, bytes(t[:600]).decode() + common + bytes(t[600:]).decode()) for i, t in enumerate(letters[1:])]
+    docs += [(100, "x" + docs[0][1][500:1100])]
+    want = sorted((str(i), *w) for (i, _), w in zip(docs, without_repeats(docs, 400), strict=True))
+    got = runindex.cut_repeats(table(spark, docs), length=400).collect()
+    assert sorted((str(r["id"]), *tuple(r)[1:5]) for r in got) == want
+    assert 0 < max(rows) <= 10 * len(docs)
+
+
 def test_benchmark_passages_equal_brute_force(spark, docs):
     texts = dict(docs)
     items = [(1, " ".join(texts[200].split()[30:60]).upper()), (2, texts[5]), (3, "One!"), (4, None), (5, "..."),
