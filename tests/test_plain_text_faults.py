@@ -3,6 +3,7 @@
 import pytest
 
 from linkloom.functions.wikitext import with_plain_text
+from tests.conftest import plan
 
 CASES = [
     ("a {{1|{{2|{{3|{{4|{{5|{{6}}}}}}}}}}}} b", "a b"),
@@ -29,3 +30,14 @@ def test_markup_cases(spark):
 def test_no_text(spark, text):
     df = spark.createDataFrame([(text,)], "t string")
     assert with_plain_text(df, "t", "out").first()["out"] == text
+
+
+def test_marks_without_markup_stay(spark):
+    text = "a {{ b [[ c </ d __ e & f /> g ' h [// i {| j"
+    df = spark.createDataFrame([(text,)], "t string")
+    assert with_plain_text(df, "t", "out").first()["out"] == text
+
+
+def test_comments_are_looked_for_once(spark):
+    df = spark.createDataFrame([("a",)], "t string")
+    assert plan(with_plain_text(df, "t", "out")).count("<!--.*?") == 1
