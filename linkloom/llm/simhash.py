@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkloom.llm.components import connected_components
-from linkloom.llm.textblocks import blocks, texts
+from linkloom.llm.textblocks import SMALL_BLOCK_BYTES, blocks, texts
 from linkloom.session import checkpoint_root
 from linkloom.sources.tables import read_table
 
@@ -104,7 +104,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("fp", T.LongType())])
 
     def run(batches):
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=SMALL_BLOCK_BYTES):
             fp = simhashes(texts(batch.column("text")), shingle)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(fp.view(np.int64))], names=["id", "fp"])
 

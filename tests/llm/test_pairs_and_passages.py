@@ -11,6 +11,7 @@ import xxhash
 
 from linkloom.llm import decontaminate, runindex, simhash
 from linkloom.llm.components import connected_components
+from tests.conftest import plan
 
 COLUMNS = "doc_id bigint, text string, id string, fp string, doc string, ranges int, part int"
 
@@ -133,6 +134,17 @@ def test_repeated_words_equal_brute_force(spark, docs, monkeypatch, group_rows):
     assert sorted((str(r["id"]), r["kept"]) for r in got) == sorted(want)
 
 
+@pytest.mark.parametrize("group_rows", [2048, 2])
+def test_a_task_needs_one_python_process(spark, docs, monkeypatch, group_rows):
+    """Each step in Python that follows another in the same task would hold a process of its own in memory."""
+    monkeypatch.setattr(runindex, "GROUP_ROWS", group_rows)
+    steps = []
+    kept = runindex._kept
+    monkeypatch.setattr(runindex, "_kept", lambda df, path: steps.append(plan(df).count("MapInArrow")) or kept(df, path))
+    assert plan(runindex.cut_repeats(table(spark, docs), words=12)).count("MapInArrow") == 1
+    assert steps and max(steps) == 1
+
+
 def test_spans_of_a_crowded_anchor_give_few_rows(spark, monkeypatch):
     """A common passage between texts that all differ: most of its windows need no row of their own."""
     monkeypatch.setattr(runindex, "GROUP_ROWS", 2)
